@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cinescope.functions.scores import band_label, round_score, score_band
 
-# Total order of stored predictions: best score first, then user, movie, title (NULL first) and id.
-STORE_ORDER = [F.desc("prediction"), F.asc("user"), F.asc("movie"), F.asc_nulls_first("title"), F.asc("_id")]
+def store_order() -> list:
+    """Total order of stored predictions: best score first, then user, movie, title (NULL first) and id."""
+    return [F.desc("prediction"), F.asc("user"), F.asc("movie"), F.asc_nulls_first("title"), F.asc("_id")]
 MIN_PAGE_ROWS = 5
 
 
@@ -24,7 +25,7 @@ def filter_min_score(store: DataFrame, minimum: float) -> DataFrame:
 
 def top_rows(store: DataFrame, limit: int, order=None) -> DataFrame:
     """The first ``limit`` rows in ``order`` with ``rank`` 1..n; a distributed top-k, then n rows numbered."""
-    order = order or STORE_ORDER
+    order = order or store_order()
     head = store.orderBy(*order).limit(limit)
     return head.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 

@@ -1,9 +1,12 @@
 """Strict conversions of raw rating text to typed values.
 
-Raw files carry every column as text.  Casting is done by pattern first and
-``try_cast`` second, so junk becomes NULL instead of failing the job under ANSI
-mode, and half-valid spellings (``12.0`` as an id, ``3,5`` or ``NaN`` as a
-rating, date text as a timestamp) never slip through as numbers.
+Raw files carry every column as text.  Conversions use ``try_cast``, so junk
+becomes NULL instead of failing the job under ANSI mode.  Spark's integer
+cast already reads exactly base-10 integer text (surrounding white space,
+a sign and leading zeros allowed; ``12.0`` and overflow give NULL).  Its
+floating-point cast is looser, so a rating must also consist only of digits,
+a point, a sign and white space, which rules out ``NaN``, ``Infinity``,
+exponents, hexadecimal and ``4.5f``.  All checks are native expressions.
 """
 
 from __future__ import annotations
@@ -14,37 +17,28 @@ from pyspark.sql import functions as F
 INT32_MIN = -(2 ** 31)
 INT32_MAX = 2 ** 31 - 1
 
-# Surrounding white space that the conversions ignore.
-_WS = r"[ \t\n\r\f\x0B]*"
-INTEGER_TEXT = rf"^{_WS}([+-]?[0-9]+){_WS}$"
-DECIMAL_TEXT = rf"^{_WS}([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)){_WS}$"
+# Characters a decimal rating may consist of: digits, point, sign and white space.
+DECIMAL_CHARS = "0123456789.+- \t\n\r\f\x0b"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def integer_text(c) -> Column:
-    """The integer digits of ``c`` (sign kept, white space dropped), '' if it is not integer text."""
-    return F.regexp_extract(_col(c), INTEGER_TEXT, 1)
-
-
 def to_int64(c) -> Column:
     """Base-10 integer text as BIGINT; anything else, or a value beyond 64 bits, is NULL."""
-    text = integer_text(c)
-    return F.when(text != "", text.try_cast("bigint"))
+    return _col(c).try_cast("bigint")
 
 
 def to_int32(c) -> Column:
     """Base-10 integer text fitting 32 signed bits as INT (leading zeros and sign allowed), else NULL."""
-    value = to_int64(c)
-    return F.when(value.between(INT32_MIN, INT32_MAX), value.cast("int"))
+    return _col(c).try_cast("int")
 
 
 def to_rating(c) -> Column:
     """Finite decimal text as FLOAT, else NULL (``NaN``, ``Infinity``, ``3,5``, ``4.5.1`` give NULL)."""
-    text = F.regexp_extract(_col(c), DECIMAL_TEXT, 1)
-    return F.when(text != "", text.try_cast("float"))
+    col = _col(c)
+    return F.when(F.translate(col, DECIMAL_CHARS, "") == "", col.try_cast("float"))
 
 
 def to_epoch_seconds(c) -> Column:

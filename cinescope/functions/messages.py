@@ -63,7 +63,7 @@ def is_object(v: Column) -> Column:
     return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
 
 
-def parsed_columns(value="value") -> dict[str, Column]:
+def parsed_columns(v: Column) -> dict[str, Column]:
     """Typed columns of a message body, for requests ``{movie, user}`` and events ``{userId, movieId, rating, timestamp}``.
 
     ``user_id`` is field ``user``, else ``userId``; ``item_id`` is ``movie``,
@@ -71,9 +71,9 @@ def parsed_columns(value="value") -> dict[str, Column]:
     UTF-8, not a JSON object, or a present id is not a 32-bit JSON integer;
     else ``missing_id`` when an id is absent or null; else ``ok``.  Ids are
     NULL for a malformed body and when absent; ``rating`` (a JSON number) and
-    ``event_ts`` (``timestamp``, an integer) are carried when present.
+    ``event_ts`` (``timestamp``, an integer) are carried when present.  ``v`` is
+    the body as a VARIANT column (see ``body``), parsed once per record.
     """
-    v = body(value)
     obj = is_object(v)
     user_f, user_id_f = field(v, "user"), field(v, "userId")
     movie_f, movie_id_f = field(v, "movie"), field(v, "movieId")
@@ -95,10 +95,10 @@ def parsed_columns(value="value") -> dict[str, Column]:
     }
 
 
-def rating_event_columns(value="value") -> dict[str, Column]:
+def rating_event_columns(v: Column) -> dict[str, Column]:
     """Columns of a rating event, and ``is_event``: a UTF-8 JSON object with 32-bit integer
-    ``userId`` and ``movieId``, a finite number ``rating`` and an integer ``timestamp``."""
-    v = body(value)
+    ``userId`` and ``movieId``, a finite number ``rating`` and an integer ``timestamp``.
+    ``v`` is the body as a VARIANT column."""
     user_f, movie_f = field(v, "userId"), field(v, "movieId")
     rating_f, ts_f = field(v, "rating"), field(v, "timestamp")
     rating = F.try_variant_get(rating_f, "$", "double")
@@ -114,13 +114,13 @@ def rating_event_columns(value="value") -> dict[str, Column]:
     }
 
 
-def scored_message_json(value="value", prediction="prediction", shape="shape") -> Column:
+def scored_message_json(v: Column, prediction="prediction", shape="shape") -> Column:
     """JSON bytes of a scored message: its known fields as the body held them, plus ``prediction``.
 
     A request carries ``movie, user``; a rating event ``userId, movieId, rating,
     timestamp``.  Other body fields are dropped; an absent field stays absent.
+    ``v`` is the body as a VARIANT column.
     """
-    v = body(value)
     request = F.to_json(F.struct(field(v, "movie").alias("movie"), field(v, "user").alias("user"),
                                  F.col(prediction).alias("prediction")))
     event = F.to_json(F.struct(field(v, "userId").alias("userId"), field(v, "movieId").alias("movieId"),

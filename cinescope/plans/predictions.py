@@ -177,7 +177,7 @@ def delete_user_predictions(spark: SparkSession, tables_dir: str, users: tuple[i
 DELETE_USER_PREDICTIONS_SQL = DUMP_STORE_SQL + ' WHERE "user" NOT IN (29)'
 
 
-def run_for_users(spark: SparkSession, tables_dir: str, users: DataFrame, n: int = 100) -> DataFrame:
+def run_for_users(spark: SparkSession, tables_dir: str, users: DataFrame | list, n: int = 100) -> DataFrame:
     """Fresh runs ``user_id, item_id, title, prediction`` (all n popular candidates) for the given users."""
     model = factor_model(spark, tables_dir)
     return (recommend.recommend_popular(model, popular_candidates(spark, tables_dir, model, n), users)
@@ -194,8 +194,7 @@ def store_predictions(spark: SparkSession, tables_dir: str, user: int = 10, stor
     if store_path is None:
         store.import_dump(spark, table_path(tables_dir, SCORE_STORE), path)
     current = store.scan(spark, path)
-    one = spark.createDataFrame([(int(user),)], "user_id bigint")
-    run = run_for_users(spark, tables_dir, one)
+    run = run_for_users(spark, tables_dir, [user])
     store.append(store.as_documents(run, current), path)
     return store.scan(spark, path)
 

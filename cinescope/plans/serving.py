@@ -66,8 +66,7 @@ def recommend_popular_for_user(spark: SparkSession, tables_dir: str, user: int =
                                n: int = 100) -> DataFrame:
     """``user_id, item_id, title, prediction`` for one user over the n most-rated movies, best first."""
     model = factor_model(spark, tables_dir)
-    one = spark.createDataFrame([(int(user),)], "user_id bigint")
-    users = recommend.user_factors_of(model, one)
+    users = recommend.user_factors_of(model, [user])
     ranked = recommend.ranked_candidates(users, recommend.candidate_array(popular_candidates(spark, tables_dir, model, n)))
     return (recommend.with_titles(ranked)
             .select(F.col("user_id").cast("int"), "item_id", "title", "prediction")

@@ -18,14 +18,20 @@ from cinescope.operators.scoring import FactorModel, dot
 SCORED_COLUMNS = ["topic", "partition", "offset", "user_id", "item_id", "rating", "event_ts", "status", "prediction"]
 
 
+def with_body(records: DataFrame) -> DataFrame:
+    """Records plus ``body``, the value parsed once into a VARIANT."""
+    return records.withColumn("body", body("value"))
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Record identity, broker time and body, plus the typed columns of the body and its status."""
-    cols = parsed_columns("value")
-    v = body("value")
+    parsed = with_body(records)
+    v = F.col("body")
+    cols = parsed_columns(v)
     request_ids = has_value(field(v, "user")) & has_value(field(v, "movie"))
-    return records.select("topic", "partition", "offset", "timestamp", "value",
-                          *[c.alias(n) for n, c in cols.items()],
-                          F.coalesce(request_ids, F.lit(False)).alias("request_ids"))
+    return parsed.select("topic", "partition", "offset", "timestamp", "value", "body",
+                         *[c.alias(n) for n, c in cols.items()],
+                         F.coalesce(request_ids, F.lit(False)).alias("request_ids"))
 
 
 def static_side(stream: DataFrame, static: DataFrame, key: str,
@@ -56,4 +62,5 @@ def score_messages(records: DataFrame, model: FactorModel) -> DataFrame:
 def scored_messages_out(records: DataFrame, model: FactorModel) -> DataFrame:
     """``topic, partition, offset, value``: JSON messages for scored records, carrying their fields and prediction."""
     scored = score_records(records, model).where(F.col("status") == SCORED)
-    return scored.select("topic", "partition", "offset", scored_message_json("value", "prediction", "shape").alias("value"))
+    return scored.select("topic", "partition", "offset",
+                         scored_message_json(F.col("body"), "prediction", "shape").alias("value"))

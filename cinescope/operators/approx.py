@@ -50,5 +50,5 @@ def bernoulli_sample(df: DataFrame, key_cols, fraction: float = 0.01, seed: int
     partitioning nor on row order, so a rerun or a retried task keeps the same rows.
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])
-    u = F.bitwise_and(h, F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+    u = h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
     return df.where(u < F.lit(fraction))

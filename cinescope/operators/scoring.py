@@ -16,10 +16,20 @@ from pyspark.sql import functions as F
 from cinescope.operators.joins import bounded_join
 
 
-def dot(u, v) -> Column:
-    """Float dot product of two equally long float arrays; NULL when either is NULL."""
+def dot(u, v, rank: int | None = None) -> Column:
+    """Float dot product of two equally long float arrays; NULL when either is NULL.
+
+    With ``rank`` known the sum is unrolled into plain arithmetic that Spark
+    compiles; otherwise it folds over the zipped arrays.  Both add the products
+    in index order, so they give the same float.
+    """
     u = F.col(u) if isinstance(u, str) else u
     v = F.col(v) if isinstance(v, str) else v
+    if rank:
+        total = u.getItem(0) * v.getItem(0)
+        for k in range(1, rank):
+            total = total + u.getItem(k) * v.getItem(k)
+        return F.when(u.isNotNull() & v.isNotNull(), total)
     return F.aggregate(F.zip_with(u, v, lambda a, b: a * b), F.lit(0.0).cast("float"),
                        lambda acc, x: acc + x)
 
@@ -37,6 +47,11 @@ class FactorModel:
     def item_side(self, name: str = "item_id") -> DataFrame:
         return self.items.select(F.col("id").cast("int").alias(name), F.col("features").alias("item_features"))
 
+    def rank(self) -> int | None:
+        """Length of the feature vectors, read from one item row (None for an empty model)."""
+        row = self.items.select(F.size("features")).limit(1).collect()
+        return int(row[0][0]) if row and row[0][0] and row[0][0] > 0 else None
+
 
 def attach_factors(pairs: DataFrame, model: FactorModel, user_col: str = "user_id",
                    item_col: str = "item_id") -> DataFrame:
@@ -61,7 +76,7 @@ def score_pairs(pairs: DataFrame, model: FactorModel, user_col: str = "user_id",
     """All pairs with ``prediction`` (NULL when unscorable) and ``missing`` (the absent side)."""
     cols = pairs.columns
     joined = attach_factors(pairs, model, user_col, item_col)
-    return joined.select(*cols, dot("user_features", "item_features").alias("prediction"),
+    return joined.select(*cols, dot("user_features", "item_features", model.rank()).alias("prediction"),
                          missing_side().alias("missing"))
 
 
@@ -71,7 +86,7 @@ def predict(pairs: DataFrame, model: FactorModel, user_col: str = "user_id",
     cols = pairs.columns
     joined = attach_factors(pairs, model, user_col, item_col)
     return (joined.where(F.col("user_features").isNotNull() & F.col("item_features").isNotNull())
-            .select(*cols, dot("user_features", "item_features").alias("prediction")))
+            .select(*cols, dot("user_features", "item_features", model.rank()).alias("prediction")))
 
 
 def cold_start(pairs: DataFrame, model: FactorModel, user_col: str = "user_id",

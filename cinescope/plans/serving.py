@@ -50,7 +50,9 @@ def title_predictions(spark: SparkSession, tables_dir: str, n: int = 100) -> Dat
     model = factor_model(spark, tables_dir)
     rated = clean_ratings(spark, tables_dir).select(F.col("user_id").cast("bigint")).distinct()
     users = recommend.user_factors_of(model, rated)
-    ranked = recommend.ranked_candidates(users, recommend.candidate_array(popular_candidates(spark, tables_dir, model, n)))
+    rank = model.rank() or 1
+    cands = recommend.candidate_array(popular_candidates(spark, tables_dir, model, n), rank)
+    ranked = recommend.ranked_candidates(users, cands, rank)
     return (recommend.with_titles(ranked)
             .select(F.col("user_id").cast("int"), "item_id", "title", "prediction"))
 
@@ -67,7 +69,9 @@ def recommend_popular_for_user(spark: SparkSession, tables_dir: str, user: int =
     """``user_id, item_id, title, prediction`` for one user over the n most-rated movies, best first."""
     model = factor_model(spark, tables_dir)
     users = recommend.user_factors_of(model, [user])
-    ranked = recommend.ranked_candidates(users, recommend.candidate_array(popular_candidates(spark, tables_dir, model, n)))
+    rank = model.rank() or 1
+    cands = recommend.candidate_array(popular_candidates(spark, tables_dir, model, n), rank)
+    ranked = recommend.ranked_candidates(users, cands, rank)
     return (recommend.with_titles(ranked)
             .select(F.col("user_id").cast("int"), "item_id", "title", "prediction")
             .orderBy(F.desc("prediction"), "item_id", "title"))

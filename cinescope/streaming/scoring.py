@@ -45,11 +45,12 @@ def static_side(stream: DataFrame, static: DataFrame, key: str,
 def score_records(records: DataFrame, model: FactorModel) -> DataFrame:
     """Parsed records with final ``status`` and ``prediction`` (float dot product when scored)."""
     parsed = parse_records(records)
+    rank = model.rank()
     joined = static_side(static_side(parsed, model.user_side(), "user_id"), model.item_side(), "item_id")
     known = F.col("user_features").isNotNull() & F.col("item_features").isNotNull()
     ok = F.col("status") == OK
     status = F.when(ok & known, SCORED).when(ok, COLD_START).otherwise(F.col("status"))
-    prediction = F.when(ok & known, dot("user_features", "item_features"))
+    prediction = F.when(ok & known, dot("user_features", "item_features", rank))
     keep = [c for c in parsed.columns if c != "status"]
     return joined.select(*keep, status.alias("status"), prediction.alias("prediction"))
 

@@ -67,9 +67,10 @@ def stream_publish_scores(spark: SparkSession, tables_dir: str, root: str | None
     return spark.read.parquet(f"{root}/messages")
 
 
-def _land(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None) -> tuple[BatchTable, BatchTable, BatchTable]:
+def _land(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None,
+          routed: bool = True) -> tuple[BatchTable, BatchTable, BatchTable]:
     landed, late, windows = BatchTable(f"{root}/landed"), BatchTable(f"{root}/late"), BatchTable(f"{root}/windows")
-    handler = ev.landing_handler(landed, late, windows)
+    handler = ev.landing_handler(landed, late if routed else None, windows if routed else None)
     await_done(run_batches(_topic(spark, tables_dir), f"{root}/checkpoint", handler, trigger))
     return landed, late, windows
 
@@ -78,7 +79,7 @@ def land_rating_events(spark: SparkSession, tables_dir: str, root: str | None =
                        trigger: dict | None = None) -> DataFrame:
     """Append valid rating events to the landed ratings table, once each across redeliveries and restarts."""
     root = _root(spark, "landed-events", root)
-    landed, _, _ = _land(spark, tables_dir, root, trigger)
+    landed, _, _ = _land(spark, tables_dir, root, trigger, routed=False)
     return landed.read(spark, ev.LANDED_SCHEMA).select("user_id", "item_id", "rating", "ts", "first_seen")
 
 

@@ -105,19 +105,38 @@ def with_raw_key(rating_rows: DataFrame, movie_rows: DataFrame) -> DataFrame:
     return enriched.select(*converted(enriched), *[F.col(c).alias(f"raw_{c}") for c in RATING_COLUMNS])
 
 
+# Copies of one raw row are re-expanded in chunks of this many rows.
+COPY_CHUNK = 100_000
+
+
+def expand_copies(counted: DataFrame, columns, count: str = "count", chunk: int = COPY_CHUNK) -> DataFrame:
+    """``count - 1`` rows of ``columns`` for each counted row, spread over tasks.
+
+    A row repeated millions of times is first split into chunks, the chunks
+    are shuffled across tasks, and only then does each chunk become rows, so
+    no single task writes a hot row's copies alone.
+    """
+    extra = F.col(count) - 1
+    chunks = (counted.where(extra > 0)
+              .select(*columns, extra.alias("_extra"),
+                      F.explode(F.sequence(F.lit(0), F.floor((extra - 1) / chunk).cast("long"))).alias("_chunk")))
+    sized = chunks.select(*columns, F.least(F.lit(chunk).cast("long"), F.col("_extra") - F.col("_chunk") * chunk)
+                          .alias("_size"), "_chunk")
+    spread = sized.repartition(*[F.col(c) for c in columns], F.col("_chunk"))
+    return spread.select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))).alias("_n")).drop("_n")
+
+
 def rating_rejects(rating_rows: DataFrame) -> DataFrame:
     """Raw rating rows that cleaning removes, each with the first reason it fails.
 
     Of c equal raw rows, c - 1 are ``copy``; a remaining row lacking user,
     movie or rating is ``missing``; one whose user id, movie id or rating does
-    not convert is ``invalid``.  Counting equal rows is one aggregate, and the
-    copies are re-expanded from the count, never gathered into one task.
+    not convert is ``invalid``.  Counting equal rows is one map-side combined
+    aggregate, and the copies are re-expanded from the count in chunks.
     """
     require_columns(rating_rows, RATING_COLUMNS, "rating file")
     counted = rating_rows.groupBy(*RATING_COLUMNS).count()
-    copies = (counted.where(F.col("count") > 1)
-              .select(*RATING_COLUMNS, F.explode(F.sequence(F.lit(2), F.col("count"))).alias("_n"))
-              .select(*RATING_COLUMNS, F.lit("copy").alias("reason")))
+    copies = expand_copies(counted, RATING_COLUMNS).select(*RATING_COLUMNS, F.lit("copy").alias("reason"))
     missing = F.col("userId").isNull() | F.col("movieId").isNull() | F.col("rating").isNull()
     invalid = to_int32("userId").isNull() | to_int32("movieId").isNull() | to_rating("rating").isNull()
     first = (counted.select(*RATING_COLUMNS,

@@ -91,3 +91,10 @@ def test_rejects_partition_the_raw_rows(spark, tmp_path):
     surviving = cleaning.usable(cleaning.valid_ratings(ratings)).count()
     assert surviving + len(rejects) == ratings.count()
     assert cleaning.prepare_training_table(ratings, movies).count() == 6
+
+
+def test_copies_expand_to_count_minus_one_in_chunks(spark):
+    counted = spark.createDataFrame([("a", 1), ("b", 2), ("c", 7), ("d", 250)], "k string, count bigint")
+    rows = cleaning.expand_copies(counted, ["k"], chunk=3).collect()
+    from collections import Counter
+    assert Counter(r.k for r in rows) == {"b": 1, "c": 6, "d": 249}

@@ -12,7 +12,7 @@ from cinescope.plans.serving import factor_model, popular_candidates
 from cinescope.operators import recommend
 from cinescope.session import run_dir
 from cinescope.sources import store
-from cinescope.sources.tables import SCORE_STORE, table_path
+from cinescope.sources.tables import SCORE_STORE, id_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -211,7 +211,7 @@ def upsert_predictions(spark: SparkSession, tables_dir: str, users: list[int] |
     if users is None:
         wanted = current.select(F.col("user").alias("user_id")).distinct()
     else:
-        wanted = spark.createDataFrame([(int(u),) for u in users], "user_id bigint")
+        wanted = id_table(spark, users)
     model = factor_model(spark, tables_dir)
     served = recommend.user_factors_of(model, wanted).select("user_id")
     runs = run_for_users(spark, tables_dir, served)

@@ -11,7 +11,7 @@ from cinescope.operators.scoring import FactorModel
 from cinescope.plans.preparation import clean_ratings, item_popularity
 from cinescope.plans.sqltext import CANDIDATES_CTE, CLEAN_RATINGS_CTE, POPULARITY_CTE, TITLES_CTE, dot_of
 from cinescope.session import materialize, run_dir
-from cinescope.sources.tables import MOVIE_FACTORS, MOVIE_ROWS, USER_FACTORS, read_table
+from cinescope.sources.tables import MOVIE_FACTORS, MOVIE_ROWS, USER_FACTORS, id_table, read_table
 
 DEFAULT_USER = 10
 DEFAULT_K = 10
@@ -37,7 +37,7 @@ def candidate_pairs(spark: SparkSession, tables_dir: str, users: list[int] | Non
     if users is None:
         rated = clean_ratings(spark, tables_dir).select("user_id").distinct()
     else:
-        rated = spark.createDataFrame([(int(u),) for u in users], "user_id int").distinct()
+        rated = id_table(spark, users, type_name="int").distinct()
     return rated.withColumn("_ids", ids).select("user_id", F.explode("_ids").alias("item_id"))
 
 

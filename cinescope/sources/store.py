@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinescope.sources.tables import id_table
+
 STORE_SCHEMA = "_id string, user bigint, movie bigint, title string, prediction double"
 STORE_COLUMNS = ["_id", "user", "movie", "title", "prediction"]
 
@@ -68,8 +70,7 @@ def without_users(store: DataFrame, users: DataFrame) -> DataFrame:
 def delete_users(spark: SparkSession, path: str, users: list[int], new_path: str) -> tuple[DataFrame, int]:
     """Snapshot without the given users' rows, and the number of rows deleted."""
     store = scan(spark, path)
-    ids = spark.createDataFrame([(int(u),) for u in users], "user_id bigint")
-    after = write_snapshot(without_users(store, ids), new_path)
+    after = write_snapshot(without_users(store, id_table(spark, users)), new_path)
     return after, store.count() - after.count()
 
 

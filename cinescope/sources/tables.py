@@ -26,3 +26,14 @@ def require_columns(df: DataFrame, columns, what: str) -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"{what} lacks required column(s) {missing}; it has {df.columns}")
+
+
+def id_table(spark: SparkSession, ids, name: str = "user_id", type_name: str = "bigint") -> DataFrame:
+    """A one-column table of given ids, such as the users to serve or delete."""
+    return spark.createDataFrame([(int(i),) for i in ids], f"{name} {type_name}")
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """``n_rows``: the number of rows of ``df`` as a one-row table (no rows pass through the driver)."""
+    from pyspark.sql import functions as F
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))

@@ -56,3 +56,9 @@ def test_train_and_evaluate_meets_the_quality_bar(spark):
     assert result.r2 >= 0.3
     clean = training.train_test_split(spark, tables("sf0.01"))
     assert result.n_train == clean.where("side = 'train'").count()
+
+
+def test_retraining_with_landed_events_meets_the_quality_bar(spark):
+    r = training.als_retrain_with_events(spark, tables("sf0.01")).first()
+    assert r.n_events > 0 and r.n_train > r.n_events and r.n_scored > 0
+    assert r.r2 >= 0.3 and r.mae <= r.rmse

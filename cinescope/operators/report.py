@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinescope.functions.scores import band_label, round_score, score_band
+from cinescope.session import shared_root
 
 def store_order() -> list:
     """Total order of stored predictions: best score first, then user, movie, title (NULL first) and id."""
@@ -120,6 +121,7 @@ def global_positions(df: DataFrame, order, name: str = "position") -> DataFrame:
     Rows are range-partitioned and sorted; each partition's row count gives
     its starting offset, and rows are numbered within their partition.
     """
+    shared_root(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
     sorted_df = sorted_df.checkpoint(eager=True)
     sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

@@ -23,6 +23,17 @@ from cinescope.streaming.topic import TOPIC_COLUMNS, TOPIC_SCHEMA, read_topic_st
 from cinescope.sources.tables import TOPIC_RECORDS, table_path
 
 
+def utc_hour(ts: str):
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
+    seconds = F.unix_seconds(F.col(ts))
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
+def utc_day(ts: str):
+    """UTC calendar day of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
 def _topic(spark: SparkSession, tables_dir: str, kafka: dict | None = None) -> DataFrame:
     return read_topic_stream(spark, None if kafka else table_path(tables_dir, TOPIC_RECORDS), kafka)
 
@@ -125,7 +136,7 @@ def stream_rejects_by_reason(spark: SparkSession, tables_dir: str, root: str | N
     root = _root(spark, "rejects-by-reason", root)
 
     def part(scored: DataFrame) -> DataFrame:
-        return (scored.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"), "status")
+        return (scored.groupBy(utc_hour("timestamp").alias("hour_start"), "status")
                 .agg(F.count(F.lit(1)).alias("n")))
 
     parts = _scored_parts(spark, tables_dir, root, trigger, part).read(
@@ -141,7 +152,7 @@ def stream_model_error(spark: SparkSession, tables_dir: str, root: str | None =
     def part(scored: DataFrame) -> DataFrame:
         err = F.col("rating") - F.col("prediction").cast("double")
         return (scored.where((F.col("status") == SCORED) & F.col("rating").isNotNull())
-                .groupBy(F.to_date("timestamp").alias("day"))
+                .groupBy(utc_day("timestamp").alias("day"))
                 .agg(F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sse"), F.sum(F.abs(err)).alias("sae")))
 
     parts = _scored_parts(spark, tables_dir, root, trigger, part).read(

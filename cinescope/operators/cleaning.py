@@ -62,10 +62,14 @@ def valid_ratings(rating_rows: DataFrame) -> DataFrame:
     return drop_null_ratings(dedup_rows(rating_rows.select(*RATING_COLUMNS)))
 
 
-def enrich_ratings(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Left-join catalogue titles to raw ratings on exact movie id text; unlisted movies keep a NULL title."""
+def enrich_ratings(ratings: DataFrame, catalogue: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    """Left-join catalogue titles to raw ratings on exact movie id text; unlisted movies keep a NULL title.
+
+    ``probe``, a cheap source of the ratings' movie id texts, is where hot
+    movies are looked for if the catalogue is too large to broadcast.
+    """
     titles = catalogue.select("movieId", "title")
-    return bounded_join(ratings, titles, "movieId", "left").select(*RATING_COLUMNS, "title")
+    return bounded_join(ratings, titles, "movieId", "left", probe=probe).select(*RATING_COLUMNS, "title")
 
 
 def converted(df: DataFrame) -> list:
@@ -95,13 +99,13 @@ def prepare_training_table(rating_rows: DataFrame, movie_rows: DataFrame) -> Dat
     """
     require_columns(movie_rows, CATALOGUE_REQUIRED, "catalogue file")
     ratings = usable(valid_ratings(rating_rows))
-    return cast_ratings(enrich_ratings(ratings, clean_catalogue(movie_rows)))
+    return cast_ratings(enrich_ratings(ratings, clean_catalogue(movie_rows), rating_rows.select("movieId")))
 
 
 def with_raw_key(rating_rows: DataFrame, movie_rows: DataFrame) -> DataFrame:
     """Clean ratings plus the raw text they came from, which identifies each clean row uniquely."""
     ratings = usable(valid_ratings(rating_rows))
-    enriched = enrich_ratings(ratings, clean_catalogue(movie_rows))
+    enriched = enrich_ratings(ratings, clean_catalogue(movie_rows), rating_rows.select("movieId"))
     return enriched.select(*converted(enriched), *[F.col(c).alias(f"raw_{c}") for c in RATING_COLUMNS])
 
 
@@ -173,3 +177,9 @@ def catalogue_conflicts(movie_rows: DataFrame) -> DataFrame:
               .join(counts.select("movieId"), "movieId", "left_semi")
               .groupBy("movieId").agg(F.array_sort(F.collect_list("title")).alias("titles")))
     return counts.join(titles, "movieId").select("movieId", "n_rows", "titles")
+
+
+def id_probe(rating_rows: DataFrame) -> DataFrame:
+    """``user_id, item_id`` read straight from the raw rating scan: a cheap source of the id
+    values of clean ratings, for finding hot keys without recomputing the cleaning."""
+    return rating_rows.select(to_int32("userId").alias("user_id"), to_int32("movieId").alias("item_id"))

@@ -64,8 +64,13 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
 
 
 def bounded_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``left`` to ``right`` on ``key``: broadcast ``right`` if it is proven small, else salt hot keys."""
+                 max_broadcast_rows: int = MAX_BROADCAST_ROWS, probe: DataFrame | None = None) -> DataFrame:
+    """Join ``left`` to ``right`` on ``key``: broadcast ``right`` if it is proven small, else salt hot keys.
+
+    Hot keys are found on ``probe`` when given: a cheap source of the same key
+    values (such as a one-column scan of the raw table ``left`` derives from),
+    so finding them does not recompute ``left``'s whole plan.
+    """
     if has_at_most(right, max_broadcast_rows):
         return left.join(F.broadcast(right), key, how)
-    return salted_join(left, right, key, how)
+    return salted_join(left, right, key, how, hot=hot_keys(probe if probe is not None else left, key))

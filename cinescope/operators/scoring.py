@@ -54,14 +54,18 @@ class FactorModel:
 
 
 def attach_factors(pairs: DataFrame, model: FactorModel, user_col: str = "user_id",
-                   item_col: str = "item_id") -> DataFrame:
+                   item_col: str = "item_id", probe: DataFrame | None = None) -> DataFrame:
     """Left-join both factor vectors to each pair; a side the model lacks stays NULL.
 
     Factor tables are broadcast when proven small and otherwise joined with hot
     keys salted, since a few movies and heavy raters hold a large share of rows.
+    ``probe`` (columns ``user_col`` and ``item_col``) is a cheap source of the
+    pairs' ids in which hot keys are looked for.
     """
-    with_user = bounded_join(pairs, model.user_side(user_col), user_col, "left")
-    return bounded_join(with_user, model.item_side(item_col), item_col, "left")
+    user_probe = None if probe is None else probe.select(user_col)
+    item_probe = None if probe is None else probe.select(item_col)
+    with_user = bounded_join(pairs, model.user_side(user_col), user_col, "left", probe=user_probe)
+    return bounded_join(with_user, model.item_side(item_col), item_col, "left", probe=item_probe)
 
 
 def missing_side() -> Column:
@@ -72,27 +76,27 @@ def missing_side() -> Column:
 
 
 def score_pairs(pairs: DataFrame, model: FactorModel, user_col: str = "user_id",
-                item_col: str = "item_id") -> DataFrame:
+                item_col: str = "item_id", probe: DataFrame | None = None) -> DataFrame:
     """All pairs with ``prediction`` (NULL when unscorable) and ``missing`` (the absent side)."""
     cols = pairs.columns
-    joined = attach_factors(pairs, model, user_col, item_col)
+    joined = attach_factors(pairs, model, user_col, item_col, probe)
     return joined.select(*cols, dot("user_features", "item_features", model.rank()).alias("prediction"),
                          missing_side().alias("missing"))
 
 
 def predict(pairs: DataFrame, model: FactorModel, user_col: str = "user_id",
-            item_col: str = "item_id") -> DataFrame:
+            item_col: str = "item_id", probe: DataFrame | None = None) -> DataFrame:
     """Pairs the model can score, with ``prediction``; the rest are dropped (cold start)."""
     cols = pairs.columns
-    joined = attach_factors(pairs, model, user_col, item_col)
+    joined = attach_factors(pairs, model, user_col, item_col, probe)
     return (joined.where(F.col("user_features").isNotNull() & F.col("item_features").isNotNull())
             .select(*cols, dot("user_features", "item_features", model.rank()).alias("prediction")))
 
 
 def cold_start(pairs: DataFrame, model: FactorModel, user_col: str = "user_id",
-               item_col: str = "item_id") -> DataFrame:
+               item_col: str = "item_id", probe: DataFrame | None = None) -> DataFrame:
     """Pairs the model cannot score, with ``missing`` = ``user``, ``item`` or ``both``."""
     cols = pairs.columns
-    joined = attach_factors(pairs, model, user_col, item_col)
+    joined = attach_factors(pairs, model, user_col, item_col, probe)
     return (joined.where(F.col("user_features").isNull() | F.col("item_features").isNull())
             .select(*cols, missing_side().alias("missing")))

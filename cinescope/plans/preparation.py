@@ -74,7 +74,8 @@ DROP_NULL_MOVIES_SQL = "SELECT movieId, title, genres FROM movie_rows WHERE movi
 def enrich_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid raw ratings with catalogue titles joined on exact movie id text."""
     ratings, movies = _raw(spark, tables_dir)
-    return cleaning.enrich_ratings(cleaning.valid_ratings(ratings), cleaning.clean_catalogue(movies))
+    return cleaning.enrich_ratings(cleaning.valid_ratings(ratings), cleaning.clean_catalogue(movies),
+                                   ratings.select("movieId"))
 
 
 ENRICHED_RATINGS_SQL = (f"WITH {CLEAN_CATALOGUE_CTE},\n{VALID_RATINGS_CTE},\n{ENRICHED_CTE}\n"

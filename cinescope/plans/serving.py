@@ -11,7 +11,7 @@ from cinescope.operators.scoring import FactorModel
 from cinescope.plans.preparation import clean_ratings, item_popularity
 from cinescope.plans.sqltext import CANDIDATES_CTE, CLEAN_RATINGS_CTE, POPULARITY_CTE, TITLES_CTE, dot_of
 from cinescope.session import materialize, run_dir
-from cinescope.sources.tables import MOVIE_FACTORS, MOVIE_ROWS, USER_FACTORS, id_table, read_table
+from cinescope.sources.tables import MOVIE_FACTORS, MOVIE_ROWS, RATING_ROWS, USER_FACTORS, id_table, read_table
 
 DEFAULT_USER = 10
 DEFAULT_K = 10
@@ -124,9 +124,14 @@ RECOMMEND_CATALOGUE_TOP_K_SQL = (f"WITH scored AS (SELECT u.id AS user_id, m.id
                                  "SELECT user_id, rank, item_id, prediction FROM ranked WHERE rank <= 10")
 
 
+def _id_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.id_probe(read_table(spark, tables_dir, RATING_ROWS))
+
+
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean ratings the model can score, with ``prediction``; the rest are dropped."""
-    return scoring.predict(clean_ratings(spark, tables_dir), factor_model(spark, tables_dir))
+    return scoring.predict(clean_ratings(spark, tables_dir), factor_model(spark, tables_dir),
+                           probe=_id_probe(spark, tables_dir))
 
 
 PREDICT_RATINGS_SQL = (f"WITH {CLEAN_RATINGS_CTE}\n"
@@ -137,7 +142,8 @@ PREDICT_RATINGS_SQL = (f"WITH {CLEAN_RATINGS_CTE}\n"
 
 def cold_start_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean ratings the model cannot score, with ``missing`` = ``user``, ``item`` or ``both``."""
-    rejects = scoring.cold_start(clean_ratings(spark, tables_dir), factor_model(spark, tables_dir))
+    rejects = scoring.cold_start(clean_ratings(spark, tables_dir), factor_model(spark, tables_dir),
+                                 probe=_id_probe(spark, tables_dir))
     return rejects.select("user_id", "item_id", "rating", "ts", "missing")
 
 

@@ -25,3 +25,19 @@ def test_bounded_join_checks_size_before_broadcast(spark):
     a = Counter(map(tuple, joins.bounded_join(left, right, "k", "left", max_broadcast_rows=10).collect()))
     b = Counter(map(tuple, joins.bounded_join(left, right, "k", "left", max_broadcast_rows=3).collect()))
     assert a == b == Counter(map(tuple, left.join(right, "k", "left").collect()))
+
+
+def _rows(df):
+    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
+
+
+def test_salted_path_with_a_probe_matches_a_plain_join(spark):
+    from cinescope.plans import preparation, serving
+    from tests.conftest import tables
+    folder = tables("sf0.001")
+    clean = preparation.clean_ratings(spark, folder)
+    model = serving.factor_model(spark, folder)
+    probe = serving._id_probe(spark, folder)
+    for key, side in (("user_id", model.user_side()), ("item_id", model.item_side())):
+        salted = joins.bounded_join(clean, side, key, "left", max_broadcast_rows=0, probe=probe.select(key))
+        assert _rows(salted) == _rows(clean.join(side, key, "left"))

@@ -4,13 +4,20 @@ A record is a redelivery when the closest earlier record with the same key
 and the same non-NULL value has a broker time at most the window before it.
 Each micro-batch is checked together with the records of the previous window
 of broker time, which is the only history kept; the rest falls away batch by batch.
+
+Records are numbered in the order (key, value, broker time, partition,
+offset) by range partitioning, and each is compared with the record numbered
+just before it through an equi-join on the number.  A message repeated so
+often that it holds a large share of all records therefore spreads over many
+tasks instead of forming one group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinescope.operators.report import global_positions
 from cinescope.streaming.sinks import BatchTable
 from cinescope.streaming.topic import TOPIC_COLUMNS, TOPIC_SCHEMA
 
@@ -19,11 +26,15 @@ REDELIVERY_WINDOW_SECONDS = 3600
 
 def mark_redeliveries(records: DataFrame, window_seconds: int = REDELIVERY_WINDOW_SECONDS) -> DataFrame:
     """Records with ``redelivery``: an earlier equal (key, value) lies within the window (NULL keys equal)."""
-    order = Window.partitionBy("key", "value").orderBy("timestamp", "partition", "offset")
-    previous = F.lag("timestamp").over(order)
-    with_value = records.where(F.col("value").isNotNull()).withColumn(
-        "redelivery", F.coalesce(previous >= F.col("timestamp") - F.expr(f"INTERVAL {window_seconds} SECONDS"),
-                                 F.lit(False)))
+    order = [F.asc_nulls_first("key"), F.asc("value"), F.asc("timestamp"), F.asc("partition"), F.asc("offset")]
+    numbered = global_positions(records.where(F.col("value").isNotNull()), order, "_pos")
+    previous = numbered.select((F.col("_pos") + 1).alias("_pos"), F.col("key").alias("_pkey"),
+                               F.col("value").alias("_pvalue"), F.col("timestamp").alias("_pts"))
+    same = F.col("_pkey").eqNullSafe(F.col("key")) & (F.col("_pvalue") == F.col("value"))
+    recent = F.col("_pts") >= F.col("timestamp") - F.expr(f"INTERVAL {window_seconds} SECONDS")
+    with_value = (numbered.join(previous, "_pos", "left")
+                  .withColumn("redelivery", F.coalesce(same & recent, F.lit(False)))
+                  .drop("_pos", "_pkey", "_pvalue", "_pts"))
     tombstones = records.where(F.col("value").isNull()).withColumn("redelivery", F.lit(False))
     return with_value.unionByName(tombstones)
 

@@ -138,3 +138,18 @@ def test_recommendations_for_stream_users(spark):
     batch = serving.popular_for_all_users(spark, folder).collect()
     want = Counter((r.user_id, r.item_id, r.title, r.prediction, r.rank) for r in batch if r.user_id in served)
     assert Counter((r.user_id, r.item_id, r.title, r.prediction, r.rank) for r in got) == want
+
+
+def test_a_hot_message_is_marked_like_any_other(spark):
+    from cinescope.streaming.redeliveries import mark_redeliveries
+    from datetime import datetime
+    base = datetime(2026, 6, 1)
+    # Made-up records: one body sent 300 times a minute apart, plus a few others.
+    rows = [(None, b'{"movie": 1, "user": 7}', "t", i % 3, i, base + timedelta(minutes=i), 0) for i in range(300)]
+    rows += [(b"k", b"x", "t", 0, 1000, base, 0), (b"k", b"x", "t", 1, 1001, base + timedelta(hours=2), 0),
+             (None, None, "t", 0, 1002, base, 0), (None, None, "t", 0, 1003, base, 0)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, "
+                                     "timestamp timestamp, timestampType int")
+    marked = {r.offset: r.redelivery for r in mark_redeliveries(df).collect()}
+    assert not marked[0] and all(marked[i] for i in range(1, 300))
+    assert not marked[1000] and not marked[1001] and not marked[1002] and not marked[1003]

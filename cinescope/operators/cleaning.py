@@ -1,6 +1,6 @@
 """Cleaning raw rating and catalogue text into the typed training table.
 
-The order is the one the data contract fixes: drop whole-row copies, drop rows
+The order of the steps matters and is fixed: drop whole-row copies, drop rows
 lacking required fields, join titles on the raw movie id text, convert, and
 drop rows whose required values did not convert.  Comparisons up to the join
 are on raw text, so ``4`` and ``4.0`` are different rows and ``010`` does not

@@ -55,3 +55,24 @@ def distinct_ids(clean: DataFrame) -> DataFrame:
     users = clean.select(F.lit("user").alias("kind"), F.col("user_id").alias("id")).distinct()
     items = clean.select(F.lit("item").alias("kind"), F.col("item_id").alias("id")).distinct()
     return users.unionByName(items)
+
+
+def movie_genres(movie_rows: DataFrame) -> DataFrame:
+    """``item_id, genre``: each genre of the clean catalogue's pipe-separated lists, once per movie."""
+    cat = clean_catalogue(movie_rows)
+    return (cat.select(to_int32("movieId").alias("item_id"), F.explode(F.split("genres", r"\|")).alias("genre"))
+            .where(F.col("item_id").isNotNull() & (F.col("genre") != "")).distinct())
+
+
+def genre_popularity(clean: DataFrame, genres: DataFrame) -> DataFrame:
+    """``genre, n_movies, n_ratings, mean_rating`` per catalogue genre.
+
+    Ratings are summed per movie first (a map-side combined aggregate), so only
+    one row per movie meets the genre list.
+    """
+    per_movie = clean.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("double")).alias("s"))
+    joined = genres.join(per_movie, "item_id", "left")
+    return (joined.groupBy("genre")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_movies"),
+                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_ratings"), F.sum("s").alias("_s"))
+            .select("genre", "n_movies", "n_ratings", F.try_divide(F.col("_s"), F.col("n_ratings")).alias("mean_rating")))

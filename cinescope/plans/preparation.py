@@ -222,3 +222,18 @@ APPROX_TOP_MOVIES_SQL = (f"WITH {CLEAN_RATINGS_CTE},\n"
                          "pop AS (SELECT item_id, count(*) AS n FROM clean GROUP BY item_id)\n"
                          "SELECT item_id, CAST(n AS BIGINT) AS est_ratings FROM pop "
                          "WHERE n >= 0.01 * (SELECT count(*) FROM clean)")
+
+
+def genre_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``genre, n_movies, n_ratings, mean_rating``: catalogue genres by movies, clean ratings and mean rating."""
+    ratings, movies = _raw(spark, tables_dir)
+    return popularity.genre_popularity(cleaning.prepare_training_table(ratings, movies), popularity.movie_genres(movies))
+
+
+GENRE_POPULARITY_SQL = (f"WITH {CLEAN_RATINGS_CTE},\n"
+                        f"genres AS (SELECT DISTINCT {int32_of('movieId')} AS item_id, g AS genre FROM clean_catalogue, "
+                        "unnest(string_split(genres, '|')) t(g) WHERE " + int32_of('movieId') + " IS NOT NULL AND g <> ''),\n"
+                        "per_movie AS (SELECT item_id, count(*) AS n, sum(CAST(rating AS DOUBLE)) AS s FROM clean GROUP BY item_id)\n"
+                        "SELECT genre, CAST(count(*) AS BIGINT) AS n_movies, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_ratings, "
+                        "CASE WHEN coalesce(sum(n), 0) > 0 THEN sum(s) / sum(n) END AS mean_rating "
+                        "FROM genres LEFT JOIN per_movie USING (item_id) GROUP BY genre")

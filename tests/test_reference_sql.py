@@ -31,6 +31,7 @@ CASES = {
     "top_popular_movies": (P.top_popular_movies, P.TOP_POPULAR_MOVIES_SQL),
     "ratings_of_popular": (P.ratings_of_popular, P.RATINGS_OF_POPULAR_SQL),
     "approx_top_movies": (P.approx_top_movies, P.APPROX_TOP_MOVIES_SQL),
+    "genre_popularity": (P.genre_popularity, P.GENRE_POPULARITY_SQL),
     "train_test_split": (X.train_test_split, X.TRAIN_TEST_SPLIT_SQL),
     "candidate_pairs": (S.candidate_pairs, S.CANDIDATE_PAIRS_SQL),
     "title_predictions": (S.title_predictions, S.TITLE_PREDICTIONS_SQL),

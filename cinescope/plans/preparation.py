@@ -28,7 +28,7 @@ def prepare_training_table(spark: SparkSession, tables_dir: str, out_path: str |
     (to ``out_path`` or a new folder under the shared root) and returns it read back.
     """
     path = out_path or f"{run_dir(spark, 'training-table')}/clean_ratings"
-    return materialize(clean_ratings(spark, tables_dir), path)
+    return materialize(clean_ratings(spark, tables_dir), path, sort_by=["user_id", "item_id"])
 
 
 CLEAN_RATINGS_SQL = f"WITH {CLEAN_RATINGS_CTE} SELECT user_id, item_id, rating, ts, title FROM clean"

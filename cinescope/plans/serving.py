@@ -96,7 +96,7 @@ def recommend_popular_all_users(spark: SparkSession, tables_dir: str, k: int = D
                                 out_path: str | None = None) -> DataFrame:
     """Each model user's top k of the n most-rated movies, titles attached after ranking; written as a table."""
     path = out_path or f"{run_dir(spark, 'popular-recommendations')}/recommendations"
-    return materialize(popular_for_all_users(spark, tables_dir, k, n), path)
+    return materialize(popular_for_all_users(spark, tables_dir, k, n), path, sort_by=["user_id", "rank"])
 
 
 RECOMMEND_POPULAR_ALL_USERS_SQL = (f"WITH {CLEAN_RATINGS_CTE},\n{POPULARITY_CTE},\n{TITLES_CTE},\n{CANDIDATES_CTE},\n"
@@ -113,7 +113,8 @@ def recommend_catalogue_top_k(spark: SparkSession, tables_dir: str, k: int = DEF
                               out_path: str | None = None) -> DataFrame:
     """``user_id, rank, item_id, prediction``: each model user's top k over the whole modelled catalogue."""
     path = out_path or f"{run_dir(spark, 'catalogue-recommendations')}/recommendations"
-    return materialize(recommend.recommend_catalogue(factor_model(spark, tables_dir), k), path)
+    return materialize(recommend.recommend_catalogue(factor_model(spark, tables_dir), k), path,
+                       sort_by=["user_id", "rank"])
 
 
 RECOMMEND_CATALOGUE_TOP_K_SQL = (f"WITH scored AS (SELECT u.id AS user_id, m.id AS item_id, "

@@ -76,11 +76,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/cinescope/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once as Parquet and read it back, cutting its lineage.
 
     Used where a result feeds several later steps, so it is computed once and a
-    lost executor re-reads files instead of recomputing the whole plan.
+    lost executor re-reads files instead of recomputing the whole plan.  With
+    ``sort_by`` each file is sorted by those columns, so filters on them skip
+    row groups by their min/max statistics.
     """
-    df.write.mode("overwrite").parquet(path)
+    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    out.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

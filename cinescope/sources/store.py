@@ -25,8 +25,11 @@ def scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a complete store at a new ``path`` and return it read back."""
-    df.select(*STORE_COLUMNS).write.mode("errorifexists").parquet(path)
+    """Write ``df`` as a complete store at a new ``path`` and return it read back.
+
+    Files are sorted by user, so a one-user query skips row groups of other users.
+    """
+    df.select(*STORE_COLUMNS).sortWithinPartitions("user", "movie").write.mode("errorifexists").parquet(path)
     return scan(df.sparkSession, path)
 
 
@@ -53,7 +56,7 @@ def as_documents(run: DataFrame, store: DataFrame | None = None) -> DataFrame:
 
 def append(run_docs: DataFrame, path: str) -> None:
     """Append store rows to the store at ``path``; earlier rows are untouched and a rerun appends again."""
-    run_docs.select(*STORE_COLUMNS).write.mode("append").parquet(path)
+    run_docs.select(*STORE_COLUMNS).sortWithinPartitions("user", "movie").write.mode("append").parquet(path)
 
 
 def import_dump(spark: SparkSession, dump_path: str, path: str) -> DataFrame:

@@ -118,15 +118,18 @@ def compacted(store: DataFrame) -> DataFrame:
 def global_positions(df: DataFrame, order, name: str = "position") -> DataFrame:
     """Number every row 1..n in a total ``order`` without moving all rows into one task.
 
-    Rows are range-partitioned and sorted; each partition's row count gives
-    its starting offset, and rows are numbered within their partition.
+    Rows are range-partitioned and sorted, and each row takes its place within
+    its partition from ``monotonically_increasing_id`` (whose low 33 bits count
+    rows within a partition).  The sorted rows are checkpointed so the numbers
+    stay fixed, and each partition's row count gives its starting offset.
     """
     shared_root(df.sparkSession)
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = (df.orderBy(*order)
+                 .withColumn("_part", F.spark_partition_id())
+                 .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+                 .checkpoint(eager=True))
     sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
-    within = Window.partitionBy("_part").orderBy(*order)
     return (sorted_df.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
-            .drop("_part", "_offset"))
+            .withColumn(name, (F.col("_offset") + F.col("_row") + 1).cast("bigint"))
+            .drop("_part", "_offset", "_row"))

@@ -57,3 +57,14 @@ def test_store_summary_sample_is_one_real_row(spark):
     match = store.where((store._id == summary.sample_id) & (store.user == summary.sample_user)
                         & (store.movie == summary.sample_movie) & (store.prediction == summary.sample_prediction))
     assert match.count() == 1
+
+
+def test_global_positions_over_many_partitions(spark):
+    from pyspark.sql import functions as F
+    # Keys repeat (k) and are broken by id, over many input partitions.
+    df = spark.range(0, 20000, 1, 13).select((F.col("id") * 7919 % 20000).alias("id"), (F.col("id") % 5).alias("k"))
+    got = report.global_positions(df, [F.desc("k"), F.asc("id")]).collect()
+    want = sorted(((r.k, r.id) for r in df.collect()), key=lambda t: (-t[0], t[1]))
+    by_pos = sorted(got, key=lambda r: r.position)
+    assert [r.position for r in by_pos] == list(range(1, 20001))
+    assert [(r.k, r.id) for r in by_pos] == want

@@ -91,7 +91,7 @@ def land_rating_events(spark: SparkSession, tables_dir: str, root: str | None =
     """Append valid rating events to the landed ratings table, once each across redeliveries and restarts."""
     root = _root(spark, "landed-events", root)
     landed, _, _ = _land(spark, tables_dir, root, trigger, routed=False)
-    return landed.read(spark, ev.LANDED_SCHEMA).select("user_id", "item_id", "rating", "ts", "first_seen")
+    return landed.read_all(spark, ev.LANDED_SCHEMA).select("user_id", "item_id", "rating", "ts", "first_seen")
 
 
 def stream_popularity_windows(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -99,7 +99,7 @@ def stream_popularity_windows(spark: SparkSession, tables_dir: str, root: str |
     """``window_start, item_id, n_events, mean_rating`` per UTC hour of event time, late events excluded."""
     root = _root(spark, "event-windows", root)
     _, _, windows = _land(spark, tables_dir, root, trigger)
-    return ev.window_counts(windows.read(spark, ev.WINDOW_PARTS_SCHEMA))
+    return ev.window_counts(windows.read_all(spark, ev.WINDOW_PARTS_SCHEMA))
 
 
 def stream_late_events(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -107,7 +107,7 @@ def stream_late_events(spark: SparkSession, tables_dir: str, root: str | None =
     """Events that arrived more than an hour after their window closed, from the late-data table."""
     root = _root(spark, "late-events", root)
     _, late, _ = _land(spark, tables_dir, root, trigger)
-    return late.read(spark, ev.LATE_SCHEMA).select("user_id", "item_id", "rating", "ts", "first_seen", "lateness_s")
+    return late.read_all(spark, ev.LATE_SCHEMA).select("user_id", "item_id", "rating", "ts", "first_seen", "lateness_s")
 
 
 def stream_dedup_redeliveries(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -116,7 +116,7 @@ def stream_dedup_redeliveries(spark: SparkSession, tables_dir: str, root: str |
     root = _root(spark, "redeliveries", root)
     kept, history = BatchTable(f"{root}/kept"), BatchTable(f"{root}/history")
     await_done(run_batches(_topic(spark, tables_dir), f"{root}/checkpoint", redelivery_handler(kept, history), trigger))
-    return kept.read(spark, TOPIC_SCHEMA).select(*TOPIC_COLUMNS)
+    return kept.read_all(spark, TOPIC_SCHEMA).select(*TOPIC_COLUMNS)
 
 
 def _scored_parts(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None, part) -> BatchTable:
@@ -139,7 +139,7 @@ def stream_rejects_by_reason(spark: SparkSession, tables_dir: str, root: str | N
         return (scored.groupBy(utc_hour("timestamp").alias("hour_start"), "status")
                 .agg(F.count(F.lit(1)).alias("n")))
 
-    parts = _scored_parts(spark, tables_dir, root, trigger, part).read(
+    parts = _scored_parts(spark, tables_dir, root, trigger, part).read_all(
         spark, "hour_start timestamp, status string, n bigint")
     return parts.groupBy("hour_start", "status").agg(F.sum("n").cast("bigint").alias("n_records"))
 
@@ -155,7 +155,7 @@ def stream_model_error(spark: SparkSession, tables_dir: str, root: str | None =
                 .groupBy(utc_day("timestamp").alias("day"))
                 .agg(F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sse"), F.sum(F.abs(err)).alias("sae")))
 
-    parts = _scored_parts(spark, tables_dir, root, trigger, part).read(
+    parts = _scored_parts(spark, tables_dir, root, trigger, part).read_all(
         spark, "day date, n bigint, sse double, sae double")
     sums = parts.groupBy("day").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"), F.sum("sae").alias("sae"))
     return sums.select("day", F.col("n").cast("bigint"), F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
@@ -181,4 +181,4 @@ def recommend_for_stream_users(spark: SparkSession, tables_dir: str, root: str |
         out.write(recommend.recommend_popular(model, candidates, users, k), batch_id)
 
     await_done(run_batches(_topic(spark, tables_dir), f"{root}/checkpoint", handle, trigger))
-    return out.read(spark, schema).select("user_id", "item_id", "title", "prediction", "rank")
+    return out.read_all(spark, schema).select("user_id", "item_id", "title", "prediction", "rank")

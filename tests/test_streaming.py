@@ -153,3 +153,17 @@ def test_a_hot_message_is_marked_like_any_other(spark):
     marked = {r.offset: r.redelivery for r in mark_redeliveries(df).collect()}
     assert not marked[0] and all(marked[i] for i in range(1, 300))
     assert not marked[1000] and not marked[1001] and not marked[1002] and not marked[1003]
+
+
+def test_jobs_on_an_empty_topic(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    os.makedirs(folder)
+    src = tables("sf0.001")
+    for name in ("user_factors", "movie_factors", "rating_rows", "movie_rows"):
+        shutil.copy(f"{src}/{name}.parquet", f"{folder}/{name}.parquet")
+    table = pq.read_table(f"{src}/topic_records.parquet")
+    pq.write_table(table.slice(0, 0), f"{folder}/topic_records.parquet")
+    for job in (streams.land_rating_events, streams.stream_popularity_windows, streams.stream_late_events,
+                streams.stream_dedup_redeliveries, streams.stream_rejects_by_reason, streams.stream_model_error,
+                streams.recommend_for_stream_users, streams.stream_score_requests):
+        assert job(spark, folder).count() == 0

@@ -54,12 +54,8 @@ def title_predictions(spark: SparkSession, tables_dir: str, n: int = 100) -> Dat
     """``user_id, item_id, title, prediction`` for every rated user with factors and every popular movie with factors."""
     model = factor_model(spark, tables_dir)
     rated = clean_ratings(spark, tables_dir).select(F.col("user_id").cast("bigint")).distinct()
-    users = recommend.user_factors_of(model, rated)
-    rank = model.rank() or 1
-    cands = recommend.candidate_array(popular_candidates(spark, tables_dir, model, n), rank)
-    ranked = recommend.ranked_candidates(users, cands, rank)
-    return (recommend.with_titles(ranked)
-            .select(F.col("user_id").cast("int"), "item_id", "title", "prediction"))
+    ranked = recommend.recommend_popular(model, popular_candidates(spark, tables_dir, model, n), rated)
+    return ranked.select(F.col("user_id").cast("int"), "item_id", "title", "prediction")
 
 
 TITLE_PREDICTIONS_SQL = (f"WITH {CLEAN_RATINGS_CTE},\n{POPULARITY_CTE},\n{TITLES_CTE},\n{CANDIDATES_CTE}\n"
@@ -73,12 +69,8 @@ def recommend_popular_for_user(spark: SparkSession, tables_dir: str, user: int =
                                n: int = 100) -> DataFrame:
     """``user_id, item_id, title, prediction`` for one user over the n most-rated movies, best first."""
     model = factor_model(spark, tables_dir)
-    users = recommend.user_factors_of(model, [user])
-    rank = model.rank() or 1
-    cands = recommend.candidate_array(popular_candidates(spark, tables_dir, model, n), rank)
-    ranked = recommend.ranked_candidates(users, cands, rank)
-    return (recommend.with_titles(ranked)
-            .select(F.col("user_id").cast("int"), "item_id", "title", "prediction")
+    ranked = recommend.recommend_popular(model, popular_candidates(spark, tables_dir, model, n), [user])
+    return (ranked.select(F.col("user_id").cast("int"), "item_id", "title", "prediction")
             .orderBy(F.desc("prediction"), "item_id", "title"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinescope.functions.scores import band_label, round_score, score_band
-from cinescope.session import shared_root
+from cinescope.session import materialize, run_dir
 
 def store_order() -> list:
     """Total order of stored predictions: best score first, then user, movie, title (NULL first) and id."""
@@ -120,14 +120,14 @@ def global_positions(df: DataFrame, order, name: str = "position") -> DataFrame:
 
     Rows are range-partitioned and sorted, and each row takes its place within
     its partition from ``monotonically_increasing_id`` (whose low 33 bits count
-    rows within a partition).  The sorted rows are checkpointed so the numbers
-    stay fixed, and each partition's row count gives its starting offset.
+    rows within a partition).  The sorted rows are written once under the
+    shared folder so the numbers stay fixed, and each partition's row count
+    gives its starting offset.
     """
-    shared_root(df.sparkSession)
-    sorted_df = (df.orderBy(*order)
-                 .withColumn("_part", F.spark_partition_id())
-                 .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
-                 .checkpoint(eager=True))
+    numbered = (df.orderBy(*order)
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+    sorted_df = materialize(numbered, f"{run_dir(df.sparkSession, 'positions')}/rows")
     sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
     return (sorted_df.join(F.broadcast(offsets), "_part")

@@ -10,7 +10,7 @@ from cinescope.operators.popularity import top_popular
 from cinescope.operators.scoring import FactorModel
 from cinescope.plans.preparation import clean_ratings, item_popularity
 from cinescope.plans.sqltext import CANDIDATES_CTE, CLEAN_RATINGS_CTE, POPULARITY_CTE, TITLES_CTE, dot_of
-from cinescope.session import materialize, run_dir, shared_root
+from cinescope.session import materialize, run_dir
 from cinescope.sources.tables import MOVIE_FACTORS, MOVIE_ROWS, RATING_ROWS, USER_FACTORS, id_table, read_table
 
 DEFAULT_USER = 10
@@ -26,11 +26,10 @@ def factor_model(spark: SparkSession, tables_dir: str) -> FactorModel:
 def popular_candidates(spark: SparkSession, tables_dir: str, model: FactorModel, n: int = 100) -> DataFrame:
     """The n most-rated movies that have factors, with their factors and catalogue titles.
 
-    The top-n list is computed once and checkpointed to the shared folder, so
-    the popularity pipeline is not run again for each place that uses it.
+    The top-n list is computed once and written under the shared folder, so the
+    popularity pipeline is not run again for each place that uses it.
     """
-    shared_root(spark)
-    top = top_popular(item_popularity(spark, tables_dir), n).checkpoint(eager=True)
+    top = materialize(top_popular(item_popularity(spark, tables_dir), n), f"{run_dir(spark, 'top-popular')}/top")
     titles = cleaning.catalogue_titles(read_table(spark, tables_dir, MOVIE_ROWS))
     return recommend.candidate_table(top, model, titles)
 

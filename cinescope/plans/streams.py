@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinescope.functions.messages import SCORED, utf8_text
 from cinescope.operators import recommend
+from cinescope.operators.joins import spread
 from cinescope.plans.serving import factor_model, popular_candidates
 from cinescope.session import materialize, run_dir
 from cinescope.streaming import events as ev
@@ -124,7 +125,7 @@ def _scored_parts(spark: SparkSession, tables_dir: str, root: str, trigger: dict
     model = factor_model(spark, tables_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write(part(score_records(batch, model)), batch_id)
+        table.write(part(score_records(spread(batch), model)), batch_id)
 
     await_done(run_batches(_topic(spark, tables_dir), f"{root}/checkpoint", handle, trigger))
     return table
@@ -172,7 +173,7 @@ def recommend_for_stream_users(spark: SparkSession, tables_dir: str, root: str |
     schema = "user_id bigint, item_id int, title string, prediction float, rank int"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_records(batch, model)
+        scored = score_records(spread(batch), model)
         users = (scored.where((F.col("status") == SCORED) & F.col("request_ids"))
                  .select(F.col("user_id").cast("bigint").alias("user_id")).distinct())
         earlier = out.before(batch.sparkSession, batch_id, schema)

@@ -45,12 +45,18 @@ def _root(spark: SparkSession, job: str, root: str | None) -> str:
 
 def stream_console_echo(spark: SparkSession, tables_dir: str, root: str | None = None, trigger: dict | None = None,
                         fmt: str = "parquet") -> DataFrame:
-    """Append each record's identity and UTF-8 decoded key and value to a sink as it arrives."""
+    """Append each record's identity and UTF-8 decoded key and value to a file sink as it arrives.
+
+    ``fmt`` is a file format (``parquet``, ``json``, ``orc``); for a console
+    echo, pass the same decoded stream to ``start_append`` with ``fmt='console'``.
+    """
+    if fmt not in ("parquet", "json", "orc"):
+        raise ValueError(f"stream_console_echo writes files; {fmt!r} is not a file format it reads back")
     root = _root(spark, "echo", root)
     decoded = _topic(spark, tables_dir).select("topic", "partition", "offset", utf8_text("key").alias("key_text"),
                                                utf8_text("value").alias("value_text"))
     await_done(start_append(decoded, f"{root}/echo", f"{root}/checkpoint", fmt=fmt, trigger=trigger))
-    return spark.read.parquet(f"{root}/echo")
+    return spark.read.format(fmt).schema(decoded.schema).load(f"{root}/echo")
 
 
 def stream_score_requests(spark: SparkSession, tables_dir: str, root: str | None = None,

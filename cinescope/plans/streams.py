@@ -44,7 +44,7 @@ def _root(spark: SparkSession, job: str, root: str | None) -> str:
 
 
 def stream_console_echo(spark: SparkSession, tables_dir: str, root: str | None = None, trigger: dict | None = None,
-                        fmt: str = "parquet") -> DataFrame:
+                        fmt: str = "parquet", kafka: dict | None = None) -> DataFrame:
     """Append each record's identity and UTF-8 decoded key and value to a file sink as it arrives.
 
     ``fmt`` is a file format (``parquet``, ``json``, ``orc``); for a console
@@ -53,7 +53,7 @@ def stream_console_echo(spark: SparkSession, tables_dir: str, root: str | None =
     if fmt not in ("parquet", "json", "orc"):
         raise ValueError(f"stream_console_echo writes files; {fmt!r} is not a file format it reads back")
     root = _root(spark, "echo", root)
-    decoded = _topic(spark, tables_dir).select("topic", "partition", "offset", utf8_text("key").alias("key_text"),
+    decoded = _topic(spark, tables_dir, kafka).select("topic", "partition", "offset", utf8_text("key").alias("key_text"),
                                                utf8_text("value").alias("value_text"))
     await_done(start_append(decoded, f"{root}/echo", f"{root}/checkpoint", fmt=fmt, trigger=trigger))
     return spark.read.format(fmt).schema(decoded.schema).load(f"{root}/echo")
@@ -69,14 +69,15 @@ def stream_score_requests(spark: SparkSession, tables_dir: str, root: str | None
 
 
 def stream_publish_scores(spark: SparkSession, tables_dir: str, root: str | None = None,
-                          trigger: dict | None = None, kafka_out: dict | None = None) -> DataFrame:
+                          trigger: dict | None = None, kafka_out: dict | None = None,
+                          kafka: dict | None = None) -> DataFrame:
     """Publish each scored message as JSON with its known input fields and prediction.
 
     With ``kafka_out`` (``kafka.bootstrap.servers`` and ``topic``) messages go to
     a topic, at least once; otherwise to Parquet files, exactly once.
     """
     root = _root(spark, "publish-scores", root)
-    out = scored_messages_out(_topic(spark, tables_dir), factor_model(spark, tables_dir))
+    out = scored_messages_out(_topic(spark, tables_dir, kafka), factor_model(spark, tables_dir))
     if kafka_out:
         await_done(start_append(out.select("value"), "", f"{root}/checkpoint", fmt="kafka", trigger=trigger,
                                 options=kafka_out))
@@ -86,59 +87,61 @@ def stream_publish_scores(spark: SparkSession, tables_dir: str, root: str | None
 
 
 def _land(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None,
-          routed: bool = True) -> tuple[BatchTable, BatchTable, BatchTable]:
+          routed: bool = True, kafka: dict | None = None) -> tuple[BatchTable, BatchTable, BatchTable]:
     landed, late, windows = BatchTable(f"{root}/landed"), BatchTable(f"{root}/late"), BatchTable(f"{root}/windows")
     handler = ev.landing_handler(landed, late if routed else None, windows if routed else None)
-    await_done(run_batches(_topic(spark, tables_dir), f"{root}/checkpoint", handler, trigger))
+    await_done(run_batches(_topic(spark, tables_dir, kafka), f"{root}/checkpoint", handler, trigger))
     return landed, late, windows
 
 
 def land_rating_events(spark: SparkSession, tables_dir: str, root: str | None = None,
-                       trigger: dict | None = None) -> DataFrame:
+                       trigger: dict | None = None, kafka: dict | None = None) -> DataFrame:
     """Append valid rating events to the landed ratings table, once each across redeliveries and restarts."""
     root = _root(spark, "landed-events", root)
-    landed, _, _ = _land(spark, tables_dir, root, trigger, routed=False)
+    landed, _, _ = _land(spark, tables_dir, root, trigger, routed=False, kafka=kafka)
     return landed.read_all(spark, ev.LANDED_SCHEMA).select("user_id", "item_id", "rating", "ts", "first_seen")
 
 
 def stream_popularity_windows(spark: SparkSession, tables_dir: str, root: str | None = None,
-                              trigger: dict | None = None) -> DataFrame:
+                              trigger: dict | None = None, kafka: dict | None = None) -> DataFrame:
     """``window_start, item_id, n_events, mean_rating`` per UTC hour of event time, late events excluded."""
     root = _root(spark, "event-windows", root)
-    _, _, windows = _land(spark, tables_dir, root, trigger)
+    _, _, windows = _land(spark, tables_dir, root, trigger, kafka=kafka)
     return ev.window_counts(windows.read_all(spark, ev.WINDOW_PARTS_SCHEMA))
 
 
 def stream_late_events(spark: SparkSession, tables_dir: str, root: str | None = None,
-                       trigger: dict | None = None) -> DataFrame:
+                       trigger: dict | None = None, kafka: dict | None = None) -> DataFrame:
     """Events that arrived more than an hour after their window closed, from the late-data table."""
     root = _root(spark, "late-events", root)
-    _, late, _ = _land(spark, tables_dir, root, trigger)
+    _, late, _ = _land(spark, tables_dir, root, trigger, kafka=kafka)
     return late.read_all(spark, ev.LATE_SCHEMA).select("user_id", "item_id", "rating", "ts", "first_seen", "lateness_s")
 
 
 def stream_dedup_redeliveries(spark: SparkSession, tables_dir: str, root: str | None = None,
-                              trigger: dict | None = None) -> DataFrame:
+                              trigger: dict | None = None, kafka: dict | None = None) -> DataFrame:
     """Records that do not repeat an equal (key, value) record of the hour before, all columns unchanged."""
     root = _root(spark, "redeliveries", root)
     kept, history = BatchTable(f"{root}/kept"), BatchTable(f"{root}/history")
-    await_done(run_batches(_topic(spark, tables_dir), f"{root}/checkpoint", redelivery_handler(kept, history), trigger))
+    await_done(run_batches(_topic(spark, tables_dir, kafka), f"{root}/checkpoint", redelivery_handler(kept, history),
+                           trigger))
     return kept.read_all(spark, TOPIC_SCHEMA).select(*TOPIC_COLUMNS)
 
 
-def _scored_parts(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None, part) -> BatchTable:
+def _scored_parts(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None, part,
+                  kafka: dict | None = None) -> BatchTable:
     table = BatchTable(f"{root}/parts")
     model = factor_model(spark, tables_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.write(part(score_records(spread(batch), model)), batch_id)
 
-    await_done(run_batches(_topic(spark, tables_dir), f"{root}/checkpoint", handle, trigger))
+    await_done(run_batches(_topic(spark, tables_dir, kafka), f"{root}/checkpoint", handle, trigger))
     return table
 
 
 def stream_rejects_by_reason(spark: SparkSession, tables_dir: str, root: str | None = None,
-                             trigger: dict | None = None) -> DataFrame:
+                             trigger: dict | None = None, kafka: dict | None = None) -> DataFrame:
     """``hour_start, status, n_records``: scored and rejected messages per UTC hour of arrival."""
     root = _root(spark, "rejects-by-reason", root)
 
@@ -146,13 +149,13 @@ def stream_rejects_by_reason(spark: SparkSession, tables_dir: str, root: str | N
         return (scored.groupBy(utc_hour("timestamp").alias("hour_start"), "status")
                 .agg(F.count(F.lit(1)).alias("n")))
 
-    parts = _scored_parts(spark, tables_dir, root, trigger, part).read_all(
+    parts = _scored_parts(spark, tables_dir, root, trigger, part, kafka).read_all(
         spark, "hour_start timestamp, status string, n bigint")
     return parts.groupBy("hour_start", "status").agg(F.sum("n").cast("bigint").alias("n_records"))
 
 
 def stream_model_error(spark: SparkSession, tables_dir: str, root: str | None = None,
-                       trigger: dict | None = None) -> DataFrame:
+                       trigger: dict | None = None, kafka: dict | None = None) -> DataFrame:
     """``day, n, rmse, mae`` of the saved model against streamed ratings, per UTC day of arrival."""
     root = _root(spark, "stream-model-error", root)
 
@@ -162,7 +165,7 @@ def stream_model_error(spark: SparkSession, tables_dir: str, root: str | None =
                 .groupBy(utc_day("timestamp").alias("day"))
                 .agg(F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sse"), F.sum(F.abs(err)).alias("sae")))
 
-    parts = _scored_parts(spark, tables_dir, root, trigger, part).read_all(
+    parts = _scored_parts(spark, tables_dir, root, trigger, part, kafka).read_all(
         spark, "day date, n bigint, sse double, sae double")
     sums = parts.groupBy("day").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"), F.sum("sae").alias("sae"))
     return sums.select("day", F.col("n").cast("bigint"), F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
@@ -170,7 +173,8 @@ def stream_model_error(spark: SparkSession, tables_dir: str, root: str | None =
 
 
 def recommend_for_stream_users(spark: SparkSession, tables_dir: str, root: str | None = None,
-                               trigger: dict | None = None, k: int = 10, n: int = 100) -> DataFrame:
+                               trigger: dict | None = None, k: int = 10, n: int = 100,
+                               kafka: dict | None = None) -> DataFrame:
     """Top-k popular recommendations for each user who sends a scorable request, once per user."""
     root = _root(spark, "stream-user-recommendations", root)
     model = factor_model(spark, tables_dir)
@@ -187,5 +191,5 @@ def recommend_for_stream_users(spark: SparkSession, tables_dir: str, root: str |
             users = users.join(earlier.select("user_id").distinct(), "user_id", "left_anti")
         out.write(recommend.recommend_popular(model, candidates, users, k), batch_id)
 
-    await_done(run_batches(_topic(spark, tables_dir), f"{root}/checkpoint", handle, trigger))
+    await_done(run_batches(_topic(spark, tables_dir, kafka), f"{root}/checkpoint", handle, trigger))
     return out.read_all(spark, schema).select("user_id", "item_id", "title", "prediction", "rank")

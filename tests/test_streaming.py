@@ -121,6 +121,12 @@ def test_restart_continues_without_loss_or_repeats(spark, tmp_path):
     streams.land_rating_events(spark, folder, root=landed_root)
     landed = streams.land_rating_events(spark, folder, root=landed_root).collect()
     assert len(landed) == len(_landed_by_python(tables("sf0.001")))
+    for job in (streams.stream_console_echo, streams.stream_publish_scores):
+        job_root = str(tmp_path / job.__name__)
+        once = job(spark, folder, root=job_root).count()
+        again = job(spark, folder, root=job_root).collect()
+        keys = [(r.partition, r.offset) for r in again]
+        assert len(keys) == len(set(keys)) == once
 
 
 def test_recommendations_for_stream_users(spark):

@@ -80,9 +80,11 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster's cores (a small file, one row group).
 
     Scans of many files are left as they are; the round-robin shuffle is paid
-    only when it puts idle cores to work.
+    only when it puts idle cores to work, and it never makes more partitions
+    than the session's shuffle-partition setting.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    spark = df.sparkSession
+    target = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df

@@ -180,7 +180,7 @@ DELETE_USER_PREDICTIONS_SQL = DUMP_STORE_SQL + ' WHERE "user" NOT IN (29)'
 def run_for_users(spark: SparkSession, tables_dir: str, users: DataFrame | list, n: int = 100) -> DataFrame:
     """Fresh runs ``user_id, item_id, title, prediction`` (all n popular candidates) for the given users."""
     model = factor_model(spark, tables_dir)
-    return (recommend.recommend_popular(model, popular_candidates(spark, tables_dir, model, n), users)
+    return (recommend.recommend_popular(model, popular_candidates(spark, tables_dir, model, n), users, n_bound=n)
             .select("user_id", "item_id", "title", "prediction"))
 
 

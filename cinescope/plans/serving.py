@@ -53,7 +53,7 @@ def title_predictions(spark: SparkSession, tables_dir: str, n: int = 100) -> Dat
     """``user_id, item_id, title, prediction`` for every rated user with factors and every popular movie with factors."""
     model = factor_model(spark, tables_dir)
     rated = clean_ratings(spark, tables_dir).select(F.col("user_id").cast("bigint")).distinct()
-    ranked = recommend.recommend_popular(model, popular_candidates(spark, tables_dir, model, n), rated)
+    ranked = recommend.recommend_popular(model, popular_candidates(spark, tables_dir, model, n), rated, n_bound=n)
     return ranked.select(F.col("user_id").cast("int"), "item_id", "title", "prediction")
 
 
@@ -68,7 +68,7 @@ def recommend_popular_for_user(spark: SparkSession, tables_dir: str, user: int =
                                n: int = 100) -> DataFrame:
     """``user_id, item_id, title, prediction`` for one user over the n most-rated movies, best first."""
     model = factor_model(spark, tables_dir)
-    ranked = recommend.recommend_popular(model, popular_candidates(spark, tables_dir, model, n), [user])
+    ranked = recommend.recommend_popular(model, popular_candidates(spark, tables_dir, model, n), [user], n_bound=n)
     return (ranked.select(F.col("user_id").cast("int"), "item_id", "title", "prediction")
             .orderBy(F.desc("prediction"), "item_id", "title"))
 
@@ -85,7 +85,7 @@ def popular_for_all_users(spark: SparkSession, tables_dir: str, k: int = DEFAULT
                           users: DataFrame | None = None) -> DataFrame:
     """``user_id, item_id, title, prediction, rank`` of each model user's top k popular movies (lazy)."""
     model = factor_model(spark, tables_dir)
-    return recommend.recommend_popular(model, popular_candidates(spark, tables_dir, model, n), users, k)
+    return recommend.recommend_popular(model, popular_candidates(spark, tables_dir, model, n), users, k, n_bound=n)
 
 
 def recommend_popular_all_users(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, n: int = 100,

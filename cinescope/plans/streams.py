@@ -189,7 +189,7 @@ def recommend_for_stream_users(spark: SparkSession, tables_dir: str, root: str |
         earlier = out.before(batch.sparkSession, batch_id, schema)
         if earlier is not None:
             users = users.join(earlier.select("user_id").distinct(), "user_id", "left_anti")
-        out.write(recommend.recommend_popular(model, candidates, users, k), batch_id)
+        out.write(recommend.recommend_popular(model, candidates, users, k, n_bound=n), batch_id)
 
     await_done(run_batches(_topic(spark, tables_dir, kafka), f"{root}/checkpoint", handle, trigger))
     return out.read_all(spark, schema).select("user_id", "item_id", "title", "prediction", "rank")

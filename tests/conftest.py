@@ -14,7 +14,10 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 def tables(name: str) -> str:
     """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1``) or the ``odd`` copy."""
-    return os.path.join(DATA_ROOT, name)
+    folder = os.path.join(DATA_ROOT, name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {name} tables under {DATA_ROOT}")
+    return folder
 
 
 @pytest.fixture(scope="session")

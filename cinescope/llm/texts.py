@@ -96,7 +96,7 @@ def word_hashes(column: pa.Array, values: np.ndarray = EXACT) -> tuple[np.ndarra
 def window_hashes(words: np.ndarray, size: int, seed: int = 1) -> np.ndarray:
     """A hash for every run of ``size`` consecutive values, one per start."""
     count = max(0, len(words) - size + 1)
-    factor = np.uint64(2 * mixed(np.array([seed], np.uint64))[0] + np.uint64(1))
+    factor = mixed(np.array([seed], np.uint64)) | np.uint64(1)
     out = np.zeros(count, np.uint64)
     for k in range(size):
         out = out * factor + words[k:k + count]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinescope.llm.texts import FOLDED, slices, word_hashes
-from cinescope.llm.tokens import END_ID, WordEncoder, default_vocabulary
+from cinescope.llm.tokens import END_ID, default_vocabulary, word_encoder
 from cinescope.sources.tables import read_table
 
 WINDOW_TOKENS = 4096
@@ -101,7 +101,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, window: int = WINDOW_T
     Documents stay in the partitions they come in, so packing moves no text.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = word_encoder(vocabulary)
         end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 36
         for shard in slices(batches, max_bytes=SHARD_BYTES):

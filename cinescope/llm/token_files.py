@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinescope.llm.texts import slices
-from cinescope.llm.tokens import END_ID, WordEncoder, default_vocabulary
+from cinescope.llm.tokens import END_ID, default_vocabulary, word_encoder
 from cinescope.session import run_dir
 from cinescope.sources.tables import read_table
 
@@ -72,7 +72,7 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
     ids of a few megabytes of text, or of one longer text, at a time.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = word_encoder(vocabulary)
         end = np.array([end_id], "<u4").tobytes()
         part, first = TaskContext.get().partitionId(), 0
         for batch in slices(batches):

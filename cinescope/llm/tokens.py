@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -64,3 +65,9 @@ class WordEncoder:
         cuts = np.searchsorted(np.array([start for start, _ in encoded.offsets], np.int64), starts)
         for word, start, end in zip(words, cuts[:-1].tolist(), cuts[1:].tolist()):
             self.known[word] = ids[start:end].tobytes()
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The process's encoder for a vocabulary file, which keeps its words from task to task."""
+    return WordEncoder(path)

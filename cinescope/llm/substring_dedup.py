@@ -24,12 +24,12 @@ from cinescope.sources.tables import read_table
 WINDOW_WORDS = 20
 MINIMISER_WORDS = 8
 # The sketch has this many counters in each of its rows, whatever the input's size; fuller rows pass more windows on.
-SKETCH_BITS = 26
+SKETCH_BITS = 27
 SKETCH_ROWS = 2
 # Repeated windows are compared within a task in lots of about this many before they are shuffled.
 LOT_WINDOWS = 1_000_000
 
-WINDOW_SCHEMA = "key1 long, key2 long, doc_id long, start int, repeated boolean"
+WINDOW_SCHEMA = "key1 long, key2 int, doc_id long, start int, repeated boolean"
 KEPT_SCHEMA = "doc_id long, n_words long, n_removed long, kept string"
 
 
@@ -94,7 +94,7 @@ def _lot(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     # A settled window needs no partner, so its key only spreads the rows.
     key1, key2 = np.where(repeated, docs, key1), np.where(repeated, starts, key2)
     return pa.RecordBatch.from_arrays(
-        [pa.array(key1), pa.array(key2), pa.array(docs), pa.array(starts, pa.int32()), pa.array(repeated)],
+        [pa.array(key1), pa.array(key2, pa.int32()), pa.array(docs), pa.array(starts, pa.int32()), pa.array(repeated)],
         ["key1", "key2", "doc_id", "start", "repeated"])
 
 
@@ -112,7 +112,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, runs: int
             starts = starts[((sketch.value[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1).all(axis=0)]
             text = np.searchsorted(bounds, starts, side="right") - 1
             docs = batch["doc_id"].to_numpy(zero_copy_only=False)
-            parts.append((window_hashes(words, window, 2)[starts].view(np.int64), window_hashes(words, window, 3)[starts].view(np.int64),
+            parts.append((window_hashes(words, window, 2)[starts].view(np.int64), window_hashes(words, window, 3)[starts].astype(np.uint32).view(np.int32),
                           docs[text], starts - bounds[text]))
             held += len(starts)
             if held > LOT_WINDOWS:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinescope.llm.bitmaps import are_marked, marked_cells
 from cinescope.llm.texts import mixed, slices, window_hashes, word_hashes
 from cinescope.sources.tables import read_table
 
@@ -72,14 +73,7 @@ def repeated_cells(documents: DataFrame, window: int, runs: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(counts, pa.int64())], ["cell", "n"])
 
     cells = documents.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
-    cell = F.col("cell") + 1
-    rows = (cells.groupBy(F.bitmap_bucket_number(cell).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")).collect())
-    bits = np.zeros((SKETCH_ROWS << SKETCH_BITS) // 8, np.uint8)
-    for bucket, some in rows:
-        at = (bucket - 1) * len(some)
-        bits[at:at + len(some)] = np.frombuffer(some, np.uint8)
-    return bits
+    return marked_cells(cells, F.col("cell"), SKETCH_ROWS << SKETCH_BITS)
 
 
 def _lot(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
@@ -108,8 +102,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, runs: int
         for batch in slices(batches):
             words, bounds = word_hashes(batch["text"])
             starts, minimisers, _ = window_minimisers(words, bounds, window, runs)
-            cells = sketch_cells(minimisers)
-            starts = starts[((sketch.value[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1).all(axis=0)]
+            starts = starts[are_marked(sketch.value, sketch_cells(minimisers)).all(axis=0)]
             text = np.searchsorted(bounds, starts, side="right") - 1
             docs = batch["doc_id"].to_numpy(zero_copy_only=False)
             parts.append((window_hashes(words, window, 2)[starts].view(np.int64), window_hashes(words, window, 3)[starts].astype(np.uint32).view(np.int32),

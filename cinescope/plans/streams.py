@@ -17,12 +17,16 @@ from cinescope.operators.joins import spread
 from cinescope.plans.serving import factor_model, popular_candidates
 from cinescope.session import materialize, run_dir
 from cinescope.streaming import events as ev
-from cinescope.streaming.redeliveries import redelivery_handler
+from cinescope.streaming.progress import PROGRESS_SCHEMA, read_up_to
+from cinescope.streaming.redeliveries import HISTORY_SCHEMA, redelivery_handler, undecided
 from cinescope.streaming.scoring import SCORED_COLUMNS, score_records, scored_messages_out
 from cinescope.streaming.sinks import BatchTable, await_done, run_batches, start_append
 from cinescope.streaming.topic import TOPIC_COLUMNS, TOPIC_SCHEMA, read_topic_stream
 from cinescope.sources.tables import TOPIC_RECORDS, table_path
 
+# Above every micro-batch's number.
+NO_BATCH = 1 << 62
+
 
 def utc_hour(ts: str):
     """Start of the UTC hour holding ``ts``, whatever the session time zone."""
@@ -86,36 +90,47 @@ def stream_publish_scores(spark: SparkSession, tables_dir: str, root: str | None
     return spark.read.parquet(f"{root}/messages")
 
 
-def _land(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None,
-          routed: bool = True, kafka: dict | None = None) -> tuple[BatchTable, BatchTable, BatchTable]:
-    landed, late, windows = BatchTable(f"{root}/landed"), BatchTable(f"{root}/late"), BatchTable(f"{root}/windows")
-    handler = ev.landing_handler(landed, late if routed else None, windows if routed else None)
+def _land(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None, late: BatchTable | None = None,
+          windows: BatchTable | None = None, kafka: dict | None = None) -> tuple[DataFrame, BatchTable]:
+    """Land the available events; all landed rows, and how far each partition was read."""
+    landed, progress = BatchTable(f"{root}/landed"), BatchTable(f"{root}/progress")
+    handler = ev.landing_handler(landed, progress, late, windows)
     await_done(run_batches(_topic(spark, tables_dir, kafka), f"{root}/checkpoint", handler, trigger))
-    return landed, late, windows
+    return landed.read_all(spark, ev.LANDED_SCHEMA), progress
 
 
 def land_rating_events(spark: SparkSession, tables_dir: str, root: str | None = None,
                        trigger: dict | None = None, kafka: dict | None = None) -> DataFrame:
     """Append valid rating events to the landed ratings table, once each across redeliveries and restarts."""
-    root = _root(spark, "landed-events", root)
-    landed, _, _ = _land(spark, tables_dir, root, trigger, routed=False, kafka=kafka)
-    return landed.read_all(spark, ev.LANDED_SCHEMA).select("user_id", "item_id", "rating", "ts", "first_seen")
+    landed, _ = _land(spark, tables_dir, _root(spark, "landed-events", root), trigger, kafka=kafka)
+    return ev.current_events(landed)
 
 
 def stream_popularity_windows(spark: SparkSession, tables_dir: str, root: str | None = None,
                               trigger: dict | None = None, kafka: dict | None = None) -> DataFrame:
-    """``window_start, item_id, n_events, mean_rating`` per UTC hour of event time, late events excluded."""
+    """``window_start, item_id, n_events, mean_rating`` per UTC hour of event time, late events excluded.
+
+    Final windows come from the sink, where each was written once; the rest are counted as they stand.
+    Events dated beyond the year 9999 share a NULL window.
+    """
     root = _root(spark, "event-windows", root)
-    _, _, windows = _land(spark, tables_dir, root, trigger, kafka=kafka)
-    return ev.window_counts(windows.read_all(spark, ev.WINDOW_PARTS_SCHEMA))
+    windows = BatchTable(f"{root}/windows")
+    landed, progress = _land(spark, tables_dir, root, trigger, windows=windows, kafka=kafka)
+    newest = progress.latest_before(spark, NO_BATCH, PROGRESS_SCHEMA)
+    still_open = ev.open_windows(landed, None if newest is None else read_up_to(newest))
+    return windows.read_all(spark, ev.WINDOWS_SCHEMA).drop("batch_id").unionByName(still_open)
 
 
 def stream_late_events(spark: SparkSession, tables_dir: str, root: str | None = None,
                        trigger: dict | None = None, kafka: dict | None = None) -> DataFrame:
-    """Events that arrived more than an hour after their window closed, from the late-data table."""
+    """Events that arrived more than an hour after their window closed.
+
+    Each micro-batch sets its late events aside in a table of their own.  The result leaves
+    out those of which an earlier copy, in time, arrived after them.
+    """
     root = _root(spark, "late-events", root)
-    _, late, _ = _land(spark, tables_dir, root, trigger, kafka=kafka)
-    return late.read_all(spark, ev.LATE_SCHEMA).select("user_id", "item_id", "rating", "ts", "first_seen", "lateness_s")
+    landed, _ = _land(spark, tables_dir, root, trigger, late=BatchTable(f"{root}/late"), kafka=kafka)
+    return ev.late_rows(ev.current_events(landed))
 
 
 def stream_dedup_redeliveries(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -123,9 +138,11 @@ def stream_dedup_redeliveries(spark: SparkSession, tables_dir: str, root: str |
     """Records that do not repeat an equal (key, value) record of the hour before, all columns unchanged."""
     root = _root(spark, "redeliveries", root)
     kept, history = BatchTable(f"{root}/kept"), BatchTable(f"{root}/history")
-    await_done(run_batches(_topic(spark, tables_dir, kafka), f"{root}/checkpoint", redelivery_handler(kept, history),
-                           trigger))
-    return kept.read_all(spark, TOPIC_SCHEMA).select(*TOPIC_COLUMNS)
+    handler = redelivery_handler(kept, history, BatchTable(f"{root}/progress"))
+    await_done(run_batches(_topic(spark, tables_dir, kafka), f"{root}/checkpoint", handler, trigger))
+    result = kept.read_all(spark, TOPIC_SCHEMA).select(*TOPIC_COLUMNS)
+    newest = history.latest_before(spark, NO_BATCH, HISTORY_SCHEMA)
+    return result if newest is None else result.unionByName(undecided(newest))
 
 
 def _scored_parts(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None, part,

@@ -2,8 +2,9 @@
 
 A record is a redelivery when the closest earlier record with the same key
 and the same non-NULL value has a broker time at most the window before it.
-Each micro-batch is checked together with the records of the previous window
-of broker time, which is the only history kept; the rest falls away batch by batch.
+A record is decided once every partition has been read past its broker time, as
+until then an earlier copy may still arrive.  The records not decided yet and those of the
+window before them are the only history kept; the rest falls away batch by batch.
 
 Records are numbered in the order (key, value, broker time, partition,
 offset) by range partitioning, and each is compared with the record numbered
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinescope.operators.report import global_positions
+from cinescope.streaming.progress import advance
 from cinescope.streaming.sinks import BatchTable
 from cinescope.streaming.topic import TOPIC_COLUMNS, TOPIC_SCHEMA
 
@@ -39,23 +41,31 @@ def mark_redeliveries(records: DataFrame, window_seconds: int = REDELIVERY_WINDO
     return with_value.unionByName(tombstones)
 
 
-def redelivery_handler(kept: BatchTable, history: BatchTable, window_seconds: int = REDELIVERY_WINDOW_SECONDS):
-    """``foreachBatch`` handler writing the records of each micro-batch that are not redeliveries."""
+HISTORY_SCHEMA = TOPIC_SCHEMA + ", decided boolean, redelivery boolean"
+
+
+def redelivery_handler(kept: BatchTable, history: BatchTable, progress: BatchTable,
+                       window_seconds: int = REDELIVERY_WINDOW_SECONDS):
+    """``foreachBatch`` handler writing the records that are decided not to be redeliveries."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = batch.select(*TOPIC_COLUMNS).withColumn("_new", F.lit(True))
-        previous = history.latest_before(spark, batch_id, TOPIC_SCHEMA)
-        combined = current
+        read_up_to = F.lit(advance(progress, batch, batch_id)[1]).cast("timestamp")
+        records = batch.select(*TOPIC_COLUMNS).withColumn("decided", F.lit(False))
+        previous = history.latest_before(spark, batch_id, HISTORY_SCHEMA)
         if previous is not None:
-            combined = current.unionByName(previous.select(*TOPIC_COLUMNS).withColumn("_new", F.lit(False)))
-        marked = mark_redeliveries(combined, window_seconds).persist()
-        kept.write(marked.where(F.col("_new") & ~F.col("redelivery")).select(*TOPIC_COLUMNS), batch_id)
-        newest = marked.agg(F.max("timestamp")).first()[0]
-        recent = marked.where(F.col("value").isNotNull())
-        if newest is not None:
-            recent = recent.where(F.col("timestamp") >= F.lit(newest) - F.expr(f"INTERVAL {window_seconds} SECONDS"))
-        history.write(recent.select(*TOPIC_COLUMNS), batch_id)
+            records = records.unionByName(previous.select(*TOPIC_COLUMNS, "decided"))
+        marked = mark_redeliveries(records, window_seconds).persist()
+        ready = F.col("value").isNull() | (F.col("timestamp") < read_up_to)
+        kept.write(marked.where(~F.col("decided") & ready & ~F.col("redelivery")).select(*TOPIC_COLUMNS), batch_id)
+        recent = F.col("timestamp") >= read_up_to - F.expr(f"INTERVAL {window_seconds} SECONDS")
+        history.write(marked.where(F.col("value").isNotNull() & recent)
+                      .select(*TOPIC_COLUMNS, (F.col("decided") | ready).alias("decided"), "redelivery"), batch_id)
         marked.unpersist()
 
     return handle
+
+
+def undecided(history: DataFrame) -> DataFrame:
+    """Records of the newest history that would be kept if nothing more arrived."""
+    return history.where(~F.col("decided") & ~F.col("redelivery")).select(*TOPIC_COLUMNS)

@@ -24,10 +24,13 @@ def _folder_and_glob(path: str) -> tuple[str, str]:
 
 def read_topic_stream(spark: SparkSession, path: str | None = None, kafka: dict[str, str] | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as an unbounded table, from Kafka options or from Parquet files of records."""
+    """The topic as an unbounded table, from Kafka options or from Parquet files of records.
+
+    A Kafka stream stops if records expired before they were read, unless ``failOnDataLoss`` says otherwise.
+    """
     if kafka is not None:
         reader = spark.readStream.format("kafka")
-        opts = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
+        opts = {"startingOffsets": "earliest", "failOnDataLoss": "true"}
         opts.update(kafka)
         for k, v in opts.items():
             reader = reader.option(k, v)

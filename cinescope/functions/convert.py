@@ -36,9 +36,10 @@ def to_int32(c) -> Column:
 
 
 def to_rating(c) -> Column:
-    """Finite decimal text as FLOAT, else NULL (``NaN``, ``Infinity``, ``3,5``, ``4.5.1`` give NULL)."""
+    """Finite decimal text as FLOAT, else NULL (``NaN``, ``3,5``, ``4.5.1`` and numbers too large for a float give NULL)."""
     col = _col(c)
-    return F.when(F.translate(col, DECIMAL_CHARS, "") == "", col.try_cast("float"))
+    value = col.try_cast("float")
+    return F.when((F.translate(col, DECIMAL_CHARS, "") == "") & (F.abs(value) < float("inf")), value)
 
 
 def to_epoch_seconds(c) -> Column:

@@ -30,9 +30,15 @@ def utf8_text(c) -> Column:
 
 
 def body(c="value") -> Column:
-    """The message body as a VARIANT: NULL for a NULL body, bytes that are not UTF-8, or text that is not JSON."""
+    """The message body as a VARIANT: NULL for a NULL body, bytes that are not UTF-8, or text that is not one JSON value.
+
+    The parser stops at the end of the first value, so the text is parsed as an array's
+    only element and as an object's only field: text after the value breaks one or the other.
+    """
     text = (F.col(c) if isinstance(c, str) else c).cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    inside = F.try_parse_json(F.concat(F.lit('{"b":'), text, F.lit("}")))
+    return F.when(F.is_valid_utf8(text) & alone, F.try_variant_get(inside, "$.b", "variant"))
 
 
 def field(v: Column, name: str) -> Column:
@@ -59,6 +65,10 @@ def is_number(f: Column) -> Column:
     return t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
+def is_finite(number: Column) -> Column:
+    return F.abs(number) < float("inf")
+
+
 def is_object(v: Column) -> Column:
     return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
 
@@ -70,7 +80,7 @@ def parsed_columns(v: Column) -> dict[str, Column]:
     else ``movieId``.  ``status`` is ``malformed`` when the body is NULL, not
     UTF-8, not a JSON object, or a present id is not a 32-bit JSON integer;
     else ``missing_id`` when an id is absent or null; else ``ok``.  Ids are
-    NULL for a malformed body and when absent; ``rating`` (a JSON number) and
+    NULL for a malformed body and when absent; ``rating`` (a finite JSON number) and
     ``event_ts`` (``timestamp``, an integer) are carried when present.  ``v`` is
     the body as a VARIANT column (see ``body``), parsed once per record.
     """
@@ -83,13 +93,14 @@ def parsed_columns(v: Column) -> dict[str, Column]:
     malformed = ~obj | F.coalesce(bad_id, F.lit(False))
     status = F.when(malformed, MALFORMED).when(u.isNull() | m.isNull(), MISSING_ID).otherwise(OK)
     rating_f, ts_f = field(v, "rating"), field(v, "timestamp")
+    number = F.try_variant_get(rating_f, "$", "double")
     shape = (F.when(obj & (user_f.isNotNull() | movie_f.isNotNull()), "request")
              .when(obj & (user_id_f.isNotNull() | movie_id_f.isNotNull()), "event"))
     return {
         "shape": shape,
         "user_id": F.when(~malformed, F.try_variant_get(u, "$", "int")),
         "item_id": F.when(~malformed, F.try_variant_get(m, "$", "int")),
-        "rating": F.when(is_number(rating_f), F.try_variant_get(rating_f, "$", "double")),
+        "rating": F.when(is_number(rating_f) & is_finite(number), number),
         "event_ts": F.when(json_type(ts_f).isin(*INTEGER_TYPES), F.try_variant_get(ts_f, "$", "bigint")),
         "status": status,
     }
@@ -101,15 +112,15 @@ def rating_event_columns(v: Column) -> dict[str, Column]:
     ``v`` is the body as a VARIANT column."""
     user_f, movie_f = field(v, "userId"), field(v, "movieId")
     rating_f, ts_f = field(v, "rating"), field(v, "timestamp")
-    rating = F.try_variant_get(rating_f, "$", "double")
+    rating = F.try_variant_get(rating_f, "$", "double").cast("float")
     is_event = (is_object(v) & F.coalesce(is_int32(user_f), F.lit(False)) & F.coalesce(is_int32(movie_f), F.lit(False))
-                & F.coalesce(is_number(rating_f), F.lit(False)) & ~F.isnan(F.coalesce(rating, F.lit(float("nan"))))
+                & F.coalesce(is_number(rating_f), F.lit(False)) & F.coalesce(is_finite(rating), F.lit(False))
                 & F.coalesce(json_type(ts_f).isin(*INTEGER_TYPES), F.lit(False)))
     return {
         "is_event": F.coalesce(is_event, F.lit(False)),
         "user_id": F.try_variant_get(user_f, "$", "int"),
         "item_id": F.try_variant_get(movie_f, "$", "int"),
-        "rating": rating.cast("float"),
+        "rating": rating,
         "ts": F.try_variant_get(ts_f, "$", "bigint"),
     }
 

@@ -103,10 +103,11 @@ def prepare_training_table(rating_rows: DataFrame, movie_rows: DataFrame) -> Dat
 
 
 def with_raw_key(rating_rows: DataFrame, movie_rows: DataFrame) -> DataFrame:
-    """Clean ratings plus the raw text they came from, which identifies each clean row uniquely."""
+    """Clean ratings plus the raw text they came from and its catalogue genres, which identify each clean row uniquely."""
     ratings = usable(valid_ratings(rating_rows))
-    enriched = enrich_ratings(ratings, clean_catalogue(movie_rows), rating_rows.select("movieId"))
-    return enriched.select(*converted(enriched), *[F.col(c).alias(f"raw_{c}") for c in RATING_COLUMNS])
+    listed = clean_catalogue(movie_rows).select("movieId", "title", "genres")
+    enriched = bounded_join(ratings, listed, "movieId", "left", probe=rating_rows.select("movieId"))
+    return enriched.select(*converted(enriched), *[F.col(c).alias(f"raw_{c}") for c in RATING_COLUMNS], "genres")
 
 
 # Copies of one raw row are re-expanded in chunks of this many rows.

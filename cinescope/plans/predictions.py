@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinescope.operators import report
+from cinescope.operators import report, runs
 from cinescope.plans.serving import factor_model, popular_candidates
 from cinescope.operators import recommend
 from cinescope.session import run_dir
 from cinescope.sources import store
-from cinescope.sources.tables import SCORE_STORE, id_table, table_path
-
-log = logging.getLogger(__name__)
+from cinescope.sources.tables import SCORE_RUNS, SCORE_STORE, id_table, read_table, table_path
 
 STORE_ORDER_SQL = 'prediction DESC, "user", movie, title NULLS FIRST, _id'
 
@@ -167,10 +163,13 @@ COMPACT_STORE_SQL = ('SELECT min(_id) AS _id, "user", movie, title, prediction F
 
 def delete_user_predictions(spark: SparkSession, tables_dir: str, users: tuple[int, ...] = (29,),
                             out_path: str | None = None) -> DataFrame:
-    """A new store snapshot without the given users' predictions; the deleted row count is logged."""
+    """A new store snapshot without the given users' predictions.
+
+    The number of deleted rows is written beside it, as ``n_deleted`` in ``<snapshot>-deleted``.
+    """
     path = out_path or f"{run_dir(spark, 'store-without-users')}/store"
     after, deleted = store.delete_users(spark, table_path(tables_dir, SCORE_STORE), list(users), path)
-    log.info("deleted %d stored predictions of users %s", deleted, list(users))
+    spark.createDataFrame([(deleted,)], "n_deleted bigint").write.mode("overwrite").parquet(f"{path}-deleted")
     return after
 
 
@@ -199,6 +198,27 @@ def store_predictions(spark: SparkSession, tables_dir: str, user: int = 10, stor
     return store.scan(spark, path)
 
 
+def store_and_report(spark: SparkSession, tables_dir: str, user: int = 10, threshold: float = 3.0, limit: int = 20,
+                     store_path: str | None = None) -> DataFrame:
+    """Append a fresh run for ``user`` to the store and return the user's report page from the store just written."""
+    return report.report_page(store_predictions(spark, tables_dir, user, store_path), user, threshold, limit)
+
+
+def store_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored run of every user, with its size, what is new in it and its best score."""
+    return runs.user_history(read_table(spark, tables_dir, SCORE_RUNS))
+
+
+STORE_USER_HISTORY_SQL = """WITH m AS (SELECT DISTINCT "user", run_ts, movie FROM score_runs),
+r AS (SELECT "user", run_ts, CAST(row_number() OVER (PARTITION BY "user" ORDER BY run_ts) AS INTEGER) AS run_no, best_score
+      FROM (SELECT "user", run_ts, max(prediction) AS best_score FROM score_runs GROUP BY ALL)),
+p AS (SELECT m.*, r.run_no, r.best_score FROM m JOIN r USING ("user", run_ts))
+SELECT p."user" AS user_id, p.run_ts, p.run_no, count(*) AS n_movies,
+       CASE WHEN p.run_no > 1 THEN count(*) FILTER (q.movie IS NULL) END AS n_new, p.best_score
+FROM p LEFT JOIN p q ON q."user" = p."user" AND q.run_no = p.run_no - 1 AND q.movie = p.movie
+GROUP BY p."user", p.run_ts, p.run_no, p.best_score"""
+
+
 def upsert_predictions(spark: SparkSession, tables_dir: str, users: list[int] | None = None,
                        out_path: str | None = None) -> DataFrame:
     """A new store snapshot where each served user with factors has exactly one fresh run.

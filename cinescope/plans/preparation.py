@@ -165,12 +165,12 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
 def sample_ratings(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A seeded Bernoulli sample of the clean ratings, the same rows on every run.
 
-    The keep decision hashes the raw text a clean row came from plus its title,
-    which identifies the row, so it does not depend on partitioning or order.
+    The keep decision hashes the raw text a clean row came from plus its title and
+    genres, which identify the row, so it does not depend on partitioning or order.
     """
     ratings, movies = _raw(spark, tables_dir)
     keyed = cleaning.with_raw_key(ratings, movies)
-    key = [f"raw_{c}" for c in cleaning.RATING_COLUMNS] + ["title"]
+    key = [f"raw_{c}" for c in cleaning.RATING_COLUMNS] + ["title", "genres"]
     return approx.bernoulli_sample(keyed, key, fraction, seed).select(*cleaning.CLEAN_COLUMNS)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cinescope.functions.messages import SCORED, utf8_text
 from cinescope.operators import recommend
 from cinescope.operators.joins import spread
+from cinescope.operators.runs import rating_outcomes
 from cinescope.plans.serving import factor_model, popular_candidates
 from cinescope.session import materialize, run_dir
 from cinescope.streaming import events as ev
@@ -22,7 +23,7 @@ from cinescope.streaming.redeliveries import HISTORY_SCHEMA, redelivery_handler,
 from cinescope.streaming.scoring import SCORED_COLUMNS, score_records, scored_messages_out
 from cinescope.streaming.sinks import BatchTable, await_done, run_batches, start_append
 from cinescope.streaming.topic import TOPIC_COLUMNS, TOPIC_SCHEMA, read_topic_stream
-from cinescope.sources.tables import TOPIC_RECORDS, table_path
+from cinescope.sources.tables import SCORE_RUNS, TOPIC_RECORDS, read_table, table_path
 
 # Above every micro-batch's number.
 NO_BATCH = 1 << 62
@@ -106,6 +107,13 @@ def land_rating_events(spark: SparkSession, tables_dir: str, root: str | None =
     return ev.current_events(landed)
 
 
+def recommendation_outcomes(spark: SparkSession, tables_dir: str, root: str | None = None,
+                            trigger: dict | None = None, kafka: dict | None = None) -> DataFrame:
+    """What the user's latest stored run before each landed rating had predicted for that movie."""
+    events = land_rating_events(spark, tables_dir, root, trigger, kafka)
+    return rating_outcomes(events, read_table(spark, tables_dir, SCORE_RUNS))
+
+
 def stream_popularity_windows(spark: SparkSession, tables_dir: str, root: str | None = None,
                               trigger: dict | None = None, kafka: dict | None = None) -> DataFrame:
     """``window_start, item_id, n_events, mean_rating`` per UTC hour of event time, late events excluded.

@@ -10,6 +10,7 @@ USER_FACTORS = "user_factors"
 MOVIE_FACTORS = "movie_factors"
 TOPIC_RECORDS = "topic_records"
 SCORE_STORE = "score_store"
+SCORE_RUNS = "score_runs"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("rating_rows", "movie_rows", "user_factors", "movie_factors", "topic_records", "score_store")
+TABLES = ("rating_rows", "movie_rows", "user_factors", "movie_factors", "topic_records", "score_store", "score_runs")
 
 
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

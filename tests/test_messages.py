@@ -6,8 +6,10 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from cinescope.functions.messages import utf8_text
+from cinescope.functions.convert import to_rating
+from cinescope.functions.messages import body, parsed_columns, rating_event_columns, utf8_text
 from cinescope.operators.scoring import FactorModel
 from cinescope.plans import messages, streams
 from cinescope.streaming.scoring import score_messages, scored_messages_out
@@ -120,3 +122,15 @@ def test_published_rating_events(spark):
         assert set(doc) <= {"userId", "movieId", "rating", "timestamp"}
         assert doc["userId"] == r.user_id and doc["movieId"] == r.item_id
         assert math.isclose(doc["rating"], r.rating, rel_tol=1e-6) and doc.get("timestamp") == r.ts
+
+
+def test_odd_bodies_and_numbers(spark):
+    # Made-up bodies: text after the object, two objects, and ratings beyond any float.
+    bodies = {'{"user":16,"movie":1} junk': "malformed", '{"user":16,"movie":1}{"b":1}': "malformed", ' {"user":16,"movie":1}\n': "ok",
+              '{"userId":1,"movieId":2,"rating":1e999,"timestamp":5}': "ok", "1,2": "malformed", "": "malformed"}
+    rows = spark.createDataFrame([(b,) for b in bodies], "value string").select("value", body("value").alias("v"))
+    parsed = rows.select("value", parsed_columns(F.col("v"))["status"].alias("status"),
+                         rating_event_columns(F.col("v"))["is_event"].alias("is_event")).collect()
+    assert {r["value"]: r.status for r in parsed} == bodies
+    assert not any(r.is_event for r in parsed)
+    assert spark.createDataFrame([("9" * 50,)], "x string").select(to_rating("x")).first()[0] is None

@@ -56,9 +56,17 @@ def als(rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM
     return est
 
 
+# MLlib's own number of user and item blocks, kept on small clusters.
+LEAST_BLOCKS = 10
+
+
 def fit(train: DataFrame, **params) -> ALSModel:
-    """Fit ALS on ``user_id, item_id, rating`` rows; rows with a NULL field never reach MLlib."""
+    """Fit ALS on ``user_id, item_id, rating`` rows; rows with a NULL field never reach MLlib.
+
+    Users and movies are dealt into as many blocks as the cluster has cores, unless ``num_blocks`` is given.
+    """
     rows = train.select("user_id", "item_id", F.col("rating").cast("float")).dropna()
+    params.setdefault("num_blocks", max(LEAST_BLOCKS, train.sparkSession.sparkContext.defaultParallelism))
     return als(**params).fit(rows)
 
 

@@ -8,6 +8,8 @@ built-in higher-order expression inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +49,15 @@ class FactorModel:
     def item_side(self, name: str = "item_id") -> DataFrame:
         return self.items.select(F.col("id").cast("int").alias(name), F.col("features").alias("item_features"))
 
+    @contextmanager
+    def kept(self) -> Iterator[FactorModel]:
+        """The same model with its tables kept in memory, so that a streaming run reads them once."""
+        try:
+            yield FactorModel(self.users.persist(), self.items.persist())
+        finally:
+            self.users.unpersist()
+            self.items.unpersist()
+
     def rank(self) -> int | None:
         """Length of the feature vectors, read from one item row (None for an empty model)."""
         row = self.items.select(F.size("features")).limit(1).collect()

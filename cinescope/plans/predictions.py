@@ -15,8 +15,9 @@ from cinescope.sources.tables import SCORE_RUNS, SCORE_STORE, id_table, read_tab
 STORE_ORDER_SQL = 'prediction DESC, "user", movie, title NULLS FIRST, _id'
 
 
-def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.scan(spark, table_path(tables_dir, SCORE_STORE))
+def _store(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """The store at ``store_path``, else the dump in the tables folder."""
+    return store.scan(spark, store_path or table_path(tables_dir, SCORE_STORE))
 
 
 def dump_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,9 +66,9 @@ QUERY_RECOMMENDATIONS_SQL = (f"SELECT CAST(row_number() OVER (ORDER BY {STORE_OR
 
 
 def report_page(spark: SparkSession, tables_dir: str, user: int | None = None, threshold: float = 3.0,
-                limit: int = 20) -> DataFrame:
+                limit: int = 20, store_path: str | None = None) -> DataFrame:
     """One report page: ``rank, user_id, item_id, title, score`` with scores rounded to hundredths."""
-    return report.report_page(_store(spark, tables_dir), user, threshold, limit)
+    return report.report_page(_store(spark, tables_dir, store_path), user, threshold, limit)
 
 
 PAGE_CTE = (f"page AS (SELECT CAST(row_number() OVER (ORDER BY {STORE_ORDER_SQL}) AS INTEGER) AS rank, "
@@ -129,17 +130,17 @@ SCORE_STATS_SQL = ("SELECT CAST(count(*) AS BIGINT) AS n, avg(prediction) AS mea
                    "max(prediction) AS max, stddev_samp(prediction) AS stddev FROM score_store")
 
 
-def list_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def list_users(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Users that have stored predictions, ascending."""
-    return report.list_users(_store(spark, tables_dir))
+    return report.list_users(_store(spark, tables_dir, store_path))
 
 
 LIST_USERS_SQL = 'SELECT DISTINCT "user" AS user_id FROM score_store ORDER BY user_id'
 
 
-def store_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def store_summary(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """The store's row count and one stored row, to explain an empty report."""
-    return report.store_summary(_store(spark, tables_dir))
+    return report.store_summary(_store(spark, tables_dir, store_path))
 
 
 def store_duplicate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

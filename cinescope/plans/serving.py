@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinescope.operators import cleaning, metrics, recommend, scoring
+from cinescope.operators.model import factors, load
 from cinescope.operators.popularity import top_popular
 from cinescope.operators.scoring import FactorModel
 from cinescope.plans.preparation import clean_ratings, item_popularity
@@ -17,19 +18,23 @@ DEFAULT_USER = 10
 DEFAULT_K = 10
 
 
-def factor_model(spark: SparkSession, tables_dir: str) -> FactorModel:
-    """The saved factor model of a tables folder."""
+def factor_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> FactorModel:
+    """The factor model saved at ``model_path``, else the one of the tables folder."""
+    if model_path:
+        return factors(load(model_path))
     return FactorModel(users=read_table(spark, tables_dir, USER_FACTORS),
                        items=read_table(spark, tables_dir, MOVIE_FACTORS))
 
 
-def popular_candidates(spark: SparkSession, tables_dir: str, model: FactorModel, n: int = 100) -> DataFrame:
+def popular_candidates(spark: SparkSession, tables_dir: str, model: FactorModel, n: int = 100,
+                       top_path: str | None = None) -> DataFrame:
     """The n most-rated movies that have factors, with their factors and catalogue titles.
 
     The top-n list is computed once and written under the shared folder, so the
-    popularity pipeline is not run again for each place that uses it.
+    popularity pipeline is not run again for each place that uses it.  A list written
+    earlier (``rank, item_id``) is taken from ``top_path``, and no rating is read.
     """
-    top = materialize(top_popular(item_popularity(spark, tables_dir), n), f"{run_dir(spark, 'top-popular')}/top")
+    top = spark.read.parquet(top_path).where(F.col("rank") <= n) if top_path else materialize(top_popular(item_popularity(spark, tables_dir), n), f"{run_dir(spark, 'top-popular')}/top")
     titles = cleaning.catalogue_titles(read_table(spark, tables_dir, MOVIE_ROWS))
     return recommend.candidate_table(top, model, titles)
 
@@ -64,11 +69,12 @@ TITLE_PREDICTIONS_SQL = (f"WITH {CLEAN_RATINGS_CTE},\n{POPULARITY_CTE},\n{TITLES
                          "CROSS JOIN cands c LEFT JOIN titles ti ON ti.item_id = c.item_id")
 
 
-def recommend_popular_for_user(spark: SparkSession, tables_dir: str, user: int = DEFAULT_USER,
-                               n: int = 100) -> DataFrame:
+def recommend_popular_for_user(spark: SparkSession, tables_dir: str, user: int = DEFAULT_USER, n: int = 100,
+                               model_path: str | None = None, top_path: str | None = None) -> DataFrame:
     """``user_id, item_id, title, prediction`` for one user over the n most-rated movies, best first."""
-    model = factor_model(spark, tables_dir)
-    ranked = recommend.recommend_popular(model, popular_candidates(spark, tables_dir, model, n), [user], n_bound=n)
+    model = factor_model(spark, tables_dir, model_path)
+    candidates = popular_candidates(spark, tables_dir, model, n, top_path)
+    ranked = recommend.recommend_popular(model, candidates, [user], n_bound=n)
     return (ranked.select(F.col("user_id").cast("int"), "item_id", "title", "prediction")
             .orderBy(F.desc("prediction"), "item_id", "title"))
 
@@ -81,18 +87,20 @@ RECOMMEND_POPULAR_FOR_USER_SQL = (f"WITH {CLEAN_RATINGS_CTE},\n{POPULARITY_CTE},
                                   "ORDER BY prediction DESC, item_id, title")
 
 
-def popular_for_all_users(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, n: int = 100,
-                          users: DataFrame | None = None) -> DataFrame:
+def popular_for_all_users(spark: SparkSession, tables_dir: str, k: int | None = DEFAULT_K, n: int = 100,
+                          users: DataFrame | None = None, model_path: str | None = None, top_path: str | None = None) -> DataFrame:
     """``user_id, item_id, title, prediction, rank`` of each model user's top k popular movies (lazy)."""
-    model = factor_model(spark, tables_dir)
-    return recommend.recommend_popular(model, popular_candidates(spark, tables_dir, model, n), users, k, n_bound=n)
+    model = factor_model(spark, tables_dir, model_path)
+    candidates = popular_candidates(spark, tables_dir, model, n, top_path)
+    return recommend.recommend_popular(model, candidates, users, k, n_bound=n)
 
 
 def recommend_popular_all_users(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, n: int = 100,
-                                out_path: str | None = None) -> DataFrame:
+                                out_path: str | None = None, model_path: str | None = None,
+                                top_path: str | None = None) -> DataFrame:
     """Each model user's top k of the n most-rated movies, titles attached after ranking; written as a table."""
     path = out_path or f"{run_dir(spark, 'popular-recommendations')}/recommendations"
-    return materialize(popular_for_all_users(spark, tables_dir, k, n), path, sort_by=["user_id", "rank"])
+    return materialize(popular_for_all_users(spark, tables_dir, k, n, None, model_path, top_path), path, sort_by=["user_id", "rank"])
 
 
 RECOMMEND_POPULAR_ALL_USERS_SQL = (f"WITH {CLEAN_RATINGS_CTE},\n{POPULARITY_CTE},\n{TITLES_CTE},\n{CANDIDATES_CTE},\n"

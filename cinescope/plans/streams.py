@@ -68,8 +68,9 @@ def stream_score_requests(spark: SparkSession, tables_dir: str, root: str | None
                           trigger: dict | None = None, kafka: dict | None = None) -> DataFrame:
     """Score every message with the saved model; rejects are tagged and written to the same sink."""
     root = _root(spark, "stream-scores", root)
-    scored = score_records(_topic(spark, tables_dir, kafka), factor_model(spark, tables_dir)).select(*SCORED_COLUMNS)
-    await_done(start_append(scored, f"{root}/scores", f"{root}/checkpoint", trigger=trigger))
+    with factor_model(spark, tables_dir).kept() as model:
+        scored = score_records(_topic(spark, tables_dir, kafka), model).select(*SCORED_COLUMNS)
+        await_done(start_append(scored, f"{root}/scores", f"{root}/checkpoint", trigger=trigger))
     return spark.read.parquet(f"{root}/scores")
 
 
@@ -82,12 +83,13 @@ def stream_publish_scores(spark: SparkSession, tables_dir: str, root: str | None
     a topic, at least once; otherwise to Parquet files, exactly once.
     """
     root = _root(spark, "publish-scores", root)
-    out = scored_messages_out(_topic(spark, tables_dir, kafka), factor_model(spark, tables_dir))
-    if kafka_out:
-        await_done(start_append(out.select("value"), "", f"{root}/checkpoint", fmt="kafka", trigger=trigger,
-                                options=kafka_out))
-        return out.sparkSession.createDataFrame([], "topic string, partition int, offset bigint, value binary")
-    await_done(start_append(out, f"{root}/messages", f"{root}/checkpoint", trigger=trigger))
+    with factor_model(spark, tables_dir).kept() as model:
+        out = scored_messages_out(_topic(spark, tables_dir, kafka), model)
+        if kafka_out:
+            await_done(start_append(out.select("value"), "", f"{root}/checkpoint", fmt="kafka", trigger=trigger,
+                                    options=kafka_out))
+            return spark.createDataFrame([], "topic string, partition int, offset bigint, value binary")
+        await_done(start_append(out, f"{root}/messages", f"{root}/checkpoint", trigger=trigger))
     return spark.read.parquet(f"{root}/messages")
 
 
@@ -156,12 +158,12 @@ def stream_dedup_redeliveries(spark: SparkSession, tables_dir: str, root: str |
 def _scored_parts(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None, part,
                   kafka: dict | None = None) -> BatchTable:
     table = BatchTable(f"{root}/parts")
-    model = factor_model(spark, tables_dir)
+    with factor_model(spark, tables_dir).kept() as model:
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write(part(score_records(spread(batch), model)), batch_id)
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            table.write(part(score_records(spread(batch), model)), batch_id)
 
-    await_done(run_batches(_topic(spark, tables_dir, kafka), f"{root}/checkpoint", handle, trigger))
+        await_done(run_batches(_topic(spark, tables_dir, kafka), f"{root}/checkpoint", handle, trigger))
     return table
 
 

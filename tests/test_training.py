@@ -7,7 +7,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from cinescope.operators import metrics, model
-from cinescope.plans import training
+from cinescope.plans import predictions, preparation, serving, training
 from tests.conftest import tables
 
 
@@ -62,3 +62,18 @@ def test_retraining_with_landed_events_meets_the_quality_bar(spark):
     r = training.als_retrain_with_events(spark, tables("sf0.01")).first()
     assert r.n_events > 0 and r.n_train > r.n_events and r.n_scored > 0
     assert r.r2 >= 0.3 and r.mae <= r.rmse
+
+
+def test_a_new_model_serves_stores_and_reports(spark, tmp_path):
+    folder, top_path, model_path = tables("sf0.001"), str(tmp_path / "top"), str(tmp_path / "model")
+    training.als_fit(spark, folder, model_path=model_path)
+    preparation.top_popular_movies(spark, folder).write.parquet(top_path)
+    ranked = serving.recommend_popular_for_user(spark, folder, user=16, model_path=model_path, top_path=top_path)
+    read = {path.rsplit("/", 1)[-1] for path in ranked.inputFiles()}
+    assert ranked.count() > 0 and not any("rating_rows" in name for name in read)
+    stored = training.train_and_recommend(spark, folder)
+    assert stored.columns == ["user", "movie", "title", "prediction"]
+    store_path = stored.inputFiles()[0].rsplit("/", 1)[0]
+    page = predictions.report_page(spark, folder, user=16, threshold=0.0, limit=5, store_path=store_path).collect()
+    best = sorted((r.prediction for r in stored.where("user = 16").collect()), reverse=True)[:5]
+    assert [r.score for r in page] == [round(p, 2) for p in best]

@@ -14,6 +14,7 @@ Below single symbols lies the uniform distribution.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,7 @@ SYMBOLS = 256
 END = b"\n"
 # The key of the end mark among word keys, and the text scored by one task at a time.
 END_KEY = 0
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 LOT_KEYS = 1_000_000
 
 SCORES_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, base_sum double, score double"
@@ -79,6 +80,8 @@ def count_keys(documents: DataFrame) -> DataFrame:
                     parts[:] = [(keys, counts)]
                     if len(keys) > least:
                         parts.clear()
+                        order = np.argsort(keys)  # neighbours share their leading bytes, which shuffles then compress
+                        keys, counts = keys[order], counts[order]
                         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), is_word)), pa.array(keys), pa.array(counts)], ["is_word", "key", "n"])
 
         for batch in slices(batches):
@@ -137,41 +140,50 @@ def fit_katz(runs: DataFrame, path: str) -> list[tuple[DataFrame, DataFrame]]:
 
 
 def run_scores(runs: DataFrame, tables: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """``run`` and ``value``: the log10 probability of each run's last symbol after the others, from longest to shortest context."""
-    runs = runs.select("run").withColumn("value", F.lit(1 / SYMBOLS))
+    """``run`` and ``value``: the log10 probability of each run's last symbol after the others.
+
+    Runs seen in training have theirs in the longest table.  The others are worked out from the
+    shortest context to the longest, each step keeping a stored probability or weighing the one before.
+    """
+    longest = tables[-1][0]
+    unseen = runs.select("run").join(longest, "run", "left_anti").withColumn("value", F.lit(1 / SYMBOLS))
     for length, (seen, contexts) in enumerate(tables, 1):
-        runs = (runs.withColumns({"_run": _last(length), "_context": F.shiftright(_last(length), 8)})
-                .join(seen.withColumnRenamed("run", "_run"), "_run", "left")
-                .join(contexts.withColumnRenamed("context", "_context"), "_context", "left")
-                .select("run", F.coalesce("p", F.col("value") * F.coalesce("backoff", F.lit(1.0))).alias("value")))
-    return runs.select("run", F.log10("value").alias("value"))
+        unseen = (unseen.withColumns({"_run": _last(length), "_context": F.shiftright(_last(length), 8)})
+                  .join(seen.withColumnRenamed("run", "_run"), "_run", "left")
+                  .join(contexts.withColumnRenamed("context", "_context"), "_context", "left")
+                  .select("run", F.coalesce("p", F.col("value") * F.coalesce("backoff", F.lit(1.0))).alias("value")))
+    known = runs.select("run").join(longest, "run").select("run", F.col("p").alias("value"))
+    return known.union(unseen).select("run", F.log10("value").alias("value"))
 
 
 def _block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words and symbol runs of each block, lot by lot."""
-    for batch in slices(batches, max_bytes=BLOCK_BYTES):
-        blocks = batch["block"].to_numpy()
-        words, bounds = _word_keys(batch["text"])
-        runs = [symbol_runs(part["text"].to_pylist()) for part in slices(iter([batch]))]
-        run_sizes = np.concatenate([np.diff(b) for _, b in runs])
-        for is_word, keys, sizes in ((True, words, np.diff(bounds)), (False, np.concatenate([r for r, _ in runs]), run_sizes)):
-            owners = np.repeat(blocks, sizes)
-            for block in np.unique(blocks):
-                some = pd.unique(keys[owners == block])
-                some = np.append(some, END_KEY) if is_word else some
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), block)), pa.array(np.full(len(some), is_word)), pa.array(some)],
-                                                 ["block", "is_word", "key"])
+    """The distinct words and symbol runs of each block; the rows of a block come one after another."""
+    def parts() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in slices(batches):
+            blocks = batch["block"].to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+            yield from ((int(blocks[start]), batch.slice(start, end - start)) for start, end in pairwise(cuts))
+
+    for block, texts in groupby(parts(), key=lambda part: part[0]):
+        words, runs = [np.array([END_KEY])], []
+        for _, part in texts:
+            words.append(pd.unique(_word_keys(part["text"])[0]))
+            runs.append(pd.unique(symbol_runs(part["text"].to_pylist())[0]))
+        for is_word, keys in ((True, words), (False, runs)):
+            keys = np.sort(pd.unique(np.concatenate(keys)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(np.full(len(keys), is_word)), pa.array(keys)],
+                                             ["block", "is_word", "key"])
 
 
 def _score_block(texts: pa.Table, values: pa.Table) -> pa.Table:
     """Add up the values of each text's words and symbol runs."""
     is_word = values["is_word"].to_numpy()
-    keys, numbers = values["key"].to_numpy(), values["value"].to_numpy()
-    words, counts = pd.Index(keys[is_word]), numbers[is_word]
+    keys, numbers = values["key"].to_numpy(), values["value"].to_numpy().astype(np.float64)
+    # A word without a value is found at -1, where the appended count is 0.
+    words, counts = pd.Index(keys[is_word]), np.append(numbers[is_word], 0)
     runs, scores = pd.Index(keys[~is_word]), numbers[~is_word]
-    end = counts[words.get_loc(END_KEY)]
-    out = []
-    for batch in slices(texts.combine_chunks().to_batches()):
+    end, out = counts[words.get_indexer([END_KEY])[0]], []
+    for batch in slices(texts.combine_chunks().to_batches(), max_bytes=1 << 20):
         hashes, bounds = _word_keys(batch["text"])
         found, owner = counts[words.get_indexer(hashes)], np.repeat(np.arange(batch.num_rows), np.diff(bounds))
         symbols, ends = symbol_runs(batch["text"].to_pylist())
@@ -202,15 +214,16 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     counts = materialize(count_keys(texts), f"{path}/keys")
     words, runs = counts.where("is_word"), counts.where("not is_word").select(F.col("key").alias("run"), "n")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    scores = run_scores(runs, fit_katz(runs, f"{path}/model"))
-    values = (words.select("is_word", "key", F.col("n").cast("double").alias("value"))
-              .unionByName(scores.select(F.lit(False).alias("is_word"), F.col("run").alias("key"), "value")))
+    scores = materialize(run_scores(runs, fit_katz(runs, f"{path}/model")), f"{path}/scores")
+    # Single precision halves what each lookup sends back and changes a count's logarithm by less than 1e-7.
+    values = (words.select("is_word", "key", F.col("n").cast("float").alias("value"))
+              .unionByName(scores.select(F.lit(False).alias("is_word"), F.col("run").alias("key"), F.col("value").cast("float").alias("value"))))
 
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id"), F.lit(-(-size // BLOCK_BYTES) or 1)).alias("block")
     placed = texts.select(block, "doc_id", "held_out", "text").repartition("block")
-    found = (placed.select("block", "text").mapInArrow(_block_keys, "block long, is_word boolean, key long").distinct()
-             .join(values, ["is_word", "key"], "left").select("block", "is_word", "key", F.coalesce("value", F.lit(0.0)).alias("value")))
+    found = (placed.sortWithinPartitions("block").select("block", "text").mapInArrow(_block_keys, "block long, is_word boolean, key long")
+             .join(values, ["is_word", "key"]).select("block", "is_word", "key", "value"))
     return (placed.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_score_block, SCORES_SCHEMA)
             .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                     (F.col("base_sum") - F.col("n_tokens") * float(np.log10(tokens + kinds + 1))).alias("base_score"), "score"))

@@ -90,6 +90,15 @@ def usable(df: DataFrame) -> DataFrame:
                     & to_rating("rating").isNotNull())
 
 
+def rated_ids(rating_rows: DataFrame) -> DataFrame:
+    """``user_id, item_id`` of every usable raw rating: the ids of the clean ratings, copies included.
+
+    Jobs that only need distinct ids read two short columns this way, without removing
+    copies of whole rows or joining titles.
+    """
+    return usable(drop_null_ratings(rating_rows)).select(to_int32("userId").alias("user_id"), to_int32("movieId").alias("item_id"))
+
+
 def prepare_training_table(rating_rows: DataFrame, movie_rows: DataFrame) -> DataFrame:
     """Clean ratings ``user_id, item_id, rating, ts, title``: one row per surviving joined row.
 

@@ -1,6 +1,6 @@
 """Joins whose plan holds up when one key carries a large share of the rows.
 
-A side is broadcast only after a bounded count proves it small.  Otherwise the
+A side is broadcast only after its rows and bytes have been counted.  Otherwise the
 join shuffles, and keys that are hot on the large side are salted: their rows
 spread over several salt values and the matching rows of the other side are
 copied once per salt, so no single task receives a hot key's rows.
@@ -8,11 +8,12 @@ copied once per salt, so no single task receives a hot key's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a side that may be broadcast to every executor.
+# Largest row count and size of a side that may be broadcast to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 256 << 20
 # Number of salt values a hot key is spread over.
 HOT_KEY_SALTS = 32
 # A key is hot when it holds at least this share of the sampled rows.
@@ -20,9 +21,26 @@ HOT_KEY_SHARE = 0.002
 HOT_KEY_SAMPLE = 0.02
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: 8 for each number or array element, and the length of each text."""
+    sizes = []
+    for name, kind in df.dtypes:
+        column = F.col(f"`{name}`")
+        if kind in ("string", "binary"):
+            sizes.append(F.coalesce(F.octet_length(column), F.lit(0)))
+        elif kind == "array<string>":
+            sizes.append(F.coalesce(F.octet_length(F.concat_ws("", column)), F.lit(0)))
+        elif kind.startswith("array"):
+            sizes.append(8 * F.coalesce(F.greatest(F.size(column), F.lit(0)), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    return sum(sizes[1:], sizes[0]).cast("long")
+
+
+def has_at_most(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` is within both bounds, counted in one aggregate that sends a row per task."""
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes(df)), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,

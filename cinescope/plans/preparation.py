@@ -94,7 +94,7 @@ CAST_RATINGS_SQL = (f"WITH {CLEAN_CATALOGUE_CTE},\n{VALID_RATINGS_CTE},\n{ENRICH
 
 def distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct user ids (kind ``user``) and movie ids (kind ``item``) of the clean ratings."""
-    return popularity.distinct_ids(clean_ratings(spark, tables_dir))
+    return popularity.distinct_ids(cleaning.rated_ids(_raw(spark, tables_dir)[0]))
 
 
 DISTINCT_IDS_SQL = (f"WITH {CLEAN_RATINGS_CTE}\n"
@@ -205,7 +205,7 @@ RATINGS_OF_POPULAR_SQL = (f"WITH {CLEAN_RATINGS_CTE},\n{POPULARITY_CTE}\n"
 
 def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``item_id, est_users``: estimated distinct raters per movie."""
-    return approx.approx_distinct_raters(clean_ratings(spark, tables_dir))
+    return approx.approx_distinct_raters(cleaning.rated_ids(_raw(spark, tables_dir)[0]))
 
 
 def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def candidate_pairs(spark: SparkSession, tables_dir: str, users: list[int] | Non
     top = top_popular(item_popularity(spark, tables_dir), n)
     ids = top.agg(F.collect_list("item_id")).scalar()
     if users is None:
-        rated = clean_ratings(spark, tables_dir).select("user_id").distinct()
+        rated = cleaning.rated_ids(read_table(spark, tables_dir, RATING_ROWS)).select("user_id").distinct()
     else:
         rated = id_table(spark, users, type_name="int").distinct()
     return rated.withColumn("_ids", ids).select("user_id", F.explode("_ids").alias("item_id"))
@@ -57,7 +57,7 @@ CANDIDATE_PAIRS_SQL = (f"WITH {CLEAN_RATINGS_CTE},\n{POPULARITY_CTE}\n"
 def title_predictions(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """``user_id, item_id, title, prediction`` for every rated user with factors and every popular movie with factors."""
     model = factor_model(spark, tables_dir)
-    rated = clean_ratings(spark, tables_dir).select(F.col("user_id").cast("bigint")).distinct()
+    rated = cleaning.rated_ids(read_table(spark, tables_dir, RATING_ROWS)).select(F.col("user_id").cast("bigint")).distinct()
     ranked = recommend.recommend_popular(model, popular_candidates(spark, tables_dir, model, n), rated, n_bound=n)
     return ranked.select(F.col("user_id").cast("int"), "item_id", "title", "prediction")
 

@@ -24,7 +24,7 @@ DIMENSIONS = 1024
 UNDETERMINED = "und"
 # Texts are counted in pieces of at most this many characters, and this many kinds of letter runs are bound at a time.
 PIECE_CHARS = 1 << 20
-BOUND_AT_ONCE = 8192
+BOUND_AT_ONCE = 4096
 
 _SPACE = 32
 

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cinescope.llm.bitmaps import are_marked, marked_cells
 from cinescope.llm.texts import mixed, slices, window_hashes, word_hashes
@@ -28,7 +29,7 @@ MINIMISER_WORDS = 8
 SKETCH_BITS = 27
 SKETCH_ROWS = 2
 # Repeated windows are compared within a task in lots of about this many before they are shuffled.
-LOT_WINDOWS = 1_000_000
+LOT_WINDOWS = 500_000
 
 WINDOW_SCHEMA = "key1 long, key2 int, doc_id long, start int, repeated boolean"
 KEPT_SCHEMA = "doc_id long, n_words long, n_removed long, kept string"
@@ -119,6 +120,28 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, runs: int
             .withColumn("place", F.rank().over(same)).where("repeated or place > 1").select("doc_id", "start"))
 
 
+def _repeat_starts(documents: DataFrame, window: int) -> DataFrame:
+    return (repeated_windows(documents, window).groupBy(F.col("doc_id").alias("_id"))
+            .agg(F.collect_list("start").alias("_starts")))
+
+
+def _cut(texts: pa.Array, starts: pa.Array, window: int) -> tuple[list[int], list[int], list[str]]:
+    """Word counts, counts of words in the given windows, and the other words joined by single spaces."""
+    sizes, removed, kept = [], [], []
+    for text, at in zip(texts.to_pylist(), starts):
+        words = (text or "").encode().split()
+        sizes.append(len(words))
+        if at.is_valid:
+            at = at.values.to_numpy()
+            covers = np.zeros(len(words) + 1, np.int64)
+            np.add.at(covers, at, 1)
+            np.add.at(covers, at + window, -1)
+            words = [words[k] for k in np.flatnonzero(np.cumsum(covers[:-1]) == 0).tolist()]
+        removed.append(sizes[-1] - len(words))
+        kept.append(b" ".join(words).decode())
+    return sizes, removed, kept
+
+
 def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Every document without the words of windows that also occur earlier in the corpus.
 
@@ -128,26 +151,34 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     same place and don't remove each other.  Rows with a null ``doc_id`` stay as they are and
     are compared with nothing.  Other columns are ignored.
     """
-    starts = repeated_windows(documents, window).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sizes, removed, kept = [], [], []
-            for text, at in zip(batch["text"].to_pylist(), batch["starts"]):
-                words = (text or "").encode().split()
-                sizes.append(len(words))
-                if at.is_valid:
-                    at = at.values.to_numpy()
-                    covers = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(covers, at, 1)
-                    np.add.at(covers, at + window, -1)
-                    words = [words[k] for k in np.flatnonzero(np.cumsum(covers[:-1]) == 0).tolist()]
-                removed.append(sizes[-1] - len(words))
-                kept.append(b" ".join(words).decode())
+            sizes, removed, kept = _cut(batch["text"], batch["_starts"], window)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                                              ["doc_id", "n_words", "n_removed", "kept"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").join(starts, "doc_id", "left").mapInArrow(keep, KEPT_SCHEMA)
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    return (texts.join(_repeat_starts(documents, window), F.col("doc_id") == F.col("_id"), "left")
+            .select("doc_id", "text", "_starts").mapInArrow(keep, KEPT_SCHEMA))
+
+
+def cut_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """``document``, each whole row as a struct, and ``kept``: its remaining words if any were removed, else null.
+
+    Rows are treated as by ``remove_repeats``; they are moved once, whatever columns they have.
+    """
+    starts = _repeat_starts(documents, window)
+    whole = F.struct(*[documents[name] for name in documents.columns]).alias("document")
+    schema = StructType([StructField("document", documents.schema), StructField("kept", StringType())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            _, removed, kept = _cut(batch["text"], batch["_starts"], window)
+            changed = pa.array([k if n else None for n, k in zip(removed, kept)], pa.string())
+            yield pa.RecordBatch.from_arrays([batch["document"], changed], ["document", "kept"])
+
+    return (documents.join(starts, documents["doc_id"] == starts["_id"], "left")
+            .select(whole, documents["text"].alias("text"), starts["_starts"]).mapInArrow(cut, schema))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def window_hashes(words: np.ndarray, size: int, seed: int = 1) -> np.ndarray:
     return mixed(out)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose texts take about ``max_bytes``; a longer single text is a run of its own."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)

@@ -14,7 +14,7 @@ from cinescope.llm.decontamination import contamination
 from cinescope.llm.jaccard_join import similar_documents
 from cinescope.llm.language_id import UNDETERMINED, language_prototypes, predict_languages
 from cinescope.llm.packing import pack_documents
-from cinescope.llm.substring_dedup import remove_repeats
+from cinescope.llm.substring_dedup import cut_repeats
 from cinescope.llm.tokens import default_vocabulary
 from cinescope.session import materialize, run_dir
 from cinescope.sources.tables import read_table
@@ -38,14 +38,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that also occur earlier; other texts stay as they are, and a text with nothing left goes."""
-    changed = materialize(remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept"), run_dir(spark, "cut-texts"))
-    kept = changed["kept"]
-    columns = {name: docs[name] for name in docs.columns}
-    columns["text"] = F.coalesce(kept, docs["text"])
+    cut = cut_repeats(docs)
+    columns = {name: F.col("document")[name] for name in docs.columns}
+    columns["text"] = F.coalesce("kept", columns["text"])
     if "n_chars" in columns:
-        columns["n_chars"] = F.coalesce(F.length(kept), docs["n_chars"]).cast(docs.schema["n_chars"].dataType)
-    return (docs.join(changed, docs["doc_id"] == changed["doc_id"], "left").where(kept.isNull() | (kept != ""))
-            .select([column.alias(name) for name, column in columns.items()]))
+        columns["n_chars"] = F.coalesce(F.length("kept"), columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return cut.where("kept is null or kept <> ''").select([column.alias(name) for name, column in columns.items()])
 
 
 def without_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from cinescope.operators import cleaning
+from cinescope.operators import cleaning, popularity
 from cinescope.sources import csv
 
 RATINGS_CSV = """userId,movieId,rating,timestamp
@@ -98,3 +98,12 @@ def test_copies_expand_to_count_minus_one_in_chunks(spark):
     rows = cleaning.expand_copies(counted, ["k"], chunk=3).collect()
     from collections import Counter
     assert Counter(r.k for r in rows) == {"b": 1, "c": 6, "d": 249}
+
+
+def test_genres_count_movies_and_ratings(spark):
+    # Made-up clean ratings; movie 3 has two genres and one rating, movie 4 has none.
+    clean = spark.createDataFrame([(1, 1, 4.0), (2, 1, 2.0), (1, 3, 5.0)], "user_id int, item_id int, rating float")
+    movies = spark.createDataFrame([("1", "a", "Drama"), ("1", "a", "Drama"), ("3", "b", "Drama|War"), ("4", "c", "War|War"), (None, "d", "War")],
+                                   "movieId string, title string, genres string")
+    got = sorted(map(tuple, popularity.genre_popularity(clean, popularity.movie_genres(movies)).collect()))
+    assert got == [("Drama", 2, 3, 11 / 3), ("War", 2, 1, 5.0)]

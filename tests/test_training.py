@@ -11,6 +11,10 @@ from cinescope.plans import predictions, preparation, serving, training
 from tests.conftest import tables
 
 
+# The same as an RMSE of at most 0.8 standard deviations of the ratings.
+LEAST_R2 = 0.36
+
+
 def _learnable(spark):
     rows = [(u, i, 0.5 + (u % 5) * (i % 4) / 6 + (u % 3) * (i % 7) / 5) for u in range(200) for i in range(100)]
     return spark.createDataFrame(rows, "user_id int, item_id int, rating double").withColumn(
@@ -53,7 +57,7 @@ def test_als_learns_a_low_rank_matrix(spark, tmp_path):
 def test_train_and_evaluate_meets_the_quality_bar(spark):
     result = training.train_and_evaluate(spark, tables("sf0.01")).first()
     assert result.n_scored > 0 and result.mae <= result.rmse
-    assert result.r2 >= 0.3
+    assert result.r2 >= LEAST_R2
     clean = training.train_test_split(spark, tables("sf0.01"))
     assert result.n_train == clean.where("side = 'train'").count()
 
@@ -61,7 +65,7 @@ def test_train_and_evaluate_meets_the_quality_bar(spark):
 def test_retraining_with_landed_events_meets_the_quality_bar(spark):
     r = training.als_retrain_with_events(spark, tables("sf0.01")).first()
     assert r.n_events > 0 and r.n_train > r.n_events and r.n_scored > 0
-    assert r.r2 >= 0.3 and r.mae <= r.rmse
+    assert r.r2 >= LEAST_R2 and r.mae <= r.rmse
 
 
 def test_a_new_model_serves_stores_and_reports(spark, tmp_path):

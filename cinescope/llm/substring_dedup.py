@@ -28,6 +28,8 @@ MINIMISER_WORDS = 8
 # The sketch has this many counters in each of its rows, whatever the input's size; fuller rows pass more windows on.
 SKETCH_BITS = 27
 SKETCH_ROWS = 2
+# Windows are hashed for about this many bytes of text at a time, beside the sketch that every task holds.
+SLICE_BYTES = 1 << 20
 # Repeated windows are compared within a task in lots of about this many before they are shuffled.
 LOT_WINDOWS = 500_000
 
@@ -68,7 +70,7 @@ def sketch_cells(hashes: np.ndarray) -> np.ndarray:
 def repeated_cells(documents: DataFrame, window: int, runs: int) -> np.ndarray:
     """Merge the partitions' sketches: one bit for each counter, set where it is 2 or more."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             places = window_minimisers(*word_hashes(batch["text"]), window, runs)[2]
             cells, counts = np.unique(sketch_cells(places), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(counts, pa.int64())], ["cell", "n"])
@@ -100,7 +102,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, runs: int
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             words, bounds = word_hashes(batch["text"])
             starts, minimisers, _ = window_minimisers(words, bounds, window, runs)
             starts = starts[are_marked(sketch.value, sketch_cells(minimisers)).all(axis=0)]

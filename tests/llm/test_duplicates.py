@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from cinescope.llm import substring_dedup
+from cinescope.llm import jaccard_join, substring_dedup
 from cinescope.llm.components import connected_components
 from cinescope.llm.jaccard_join import linked_groups, signatures, similar_documents
 from tests.llm.odd_rows import WORD, documents, folded, texts, words
@@ -62,6 +62,24 @@ def test_near_copies_are_linked_as_by_comparing_all_pairs(spark, size, percent):
     assert sorted(set(map(tuple, got))) == components(rows.items(), size, percent)
 
 
+def test_large_groups_of_near_copies_are_searched_in_pieces(spark, monkeypatch):
+    def search(sets, percent):
+        assert sum(map(len, sets)) < 3000
+        return linked_groups(sets, percent)
+
+    monkeypatch.setattr(jaccard_join, "PIECE_SHINGLES", 600, raising=False)
+    monkeypatch.setattr(jaccard_join, "linked_groups", search)
+    some, rows = random.Random(8), {}
+    for k in range(120):
+        text = words(20, 60)
+        # Some texts are a chain in which only neighbours are similar, the others vary in one or in many places.
+        for place in range(k // 2, k // 2 + 8) if k < 60 else some.sample(range(60), some.choice([1, 1, 4])):
+            text[place % 60] = f"new{place}"
+        rows[k] = " ".join(text)
+    got = similar_documents(documents(spark, rows), 2, 80).collect()
+    assert sorted(map(tuple, got)) == components(rows.items(), 2, 80)
+
+
 def test_rows_without_id_and_empty_tables_have_no_component(spark):
     got = similar_documents(documents(spark, [(None, "a b c d"), (2, "a b c d"), (None, None)])).collect()
     assert sorted(map(tuple, got), key=str) == [(2, 2, 2), (None, 0, None), (None, 2, None)]

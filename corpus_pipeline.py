@@ -32,8 +32,8 @@ def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
-    return without(docs, similar_documents(docs).where("component_id <> doc_id"))
+    """Keep the document with the smallest id of each group of copies and near copies, which share four fifths of their runs of five words."""
+    return without(docs, similar_documents(docs, words=5, percent=80).where("component_id <> doc_id"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

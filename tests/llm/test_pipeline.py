@@ -25,6 +25,12 @@ def test_stages_remove_what_they_find(spark, tmp_path):
     assert set(kept[4]) == set(kept[3])
 
 
+def test_one_changed_word_in_fifty_makes_a_near_copy(spark, tmp_path):
+    plain = [f"word{k}" for k in range(50)]
+    rows = {1: " ".join(plain), 2: " ".join([*plain[:25], "changed", *plain[26:]]), 3: " ".join([*plain[:20], "two", *plain[21:30], "changed", *plain[31:]])}
+    assert [r.doc_id for r in corpus_pipeline.one_of_each_group(spark, documents(spark, rows), str(tmp_path)).collect()] == [1, 3]
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, {}).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

@@ -105,7 +105,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, window: int = WINDOW_T
         end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 36
         for shard in slices(batches, max_bytes=SHARD_BYTES):
-            ids = [encoder.encode(t) + end for t in shard["text"].to_pylist()]
+            ids = [i + end for part in slices(iter([shard])) for i in encoder.encode(part["text"])]
             lengths = np.array([len(i) // 4 for i in ids], np.int64)
             total, at, rows = int(lengths.sum()), 0, []
             tail = total - total % window

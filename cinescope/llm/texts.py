@@ -66,13 +66,17 @@ def utf8_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(column: pa.Array, values: np.ndarray = EXACT) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for every word of every text, and each text's first word, with the total last.
+    """A 64-bit hash for every word of every text, and each text's first word, with the total last (see ``located_words``)."""
+    return located_words(*utf8_column(column), values)[:2]
+
+
+def located_words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = EXACT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the bytes of a column (see ``utf8_column``): every word's 64-bit hash, each text's first word, with the total last, and every word's first byte.
 
     ``values`` says which bytes separate words and which count as equal: words are split at
     ASCII white space (``EXACT``), also with A-Z folded (``FOLDED``), or are folded runs of
     ASCII letters, digits and non-ASCII characters (``FOLDED_ALPHANUMERIC``).
     """
-    data, offsets = utf8_column(column)
     inside = (values != 0)[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -90,7 +94,7 @@ def word_hashes(column: pa.Array, values: np.ndarray = EXACT) -> tuple[np.ndarra
         sums = np.add.reduceat(values[data[starts[at]:end]] * power[:end - starts[at]], local)
         out[at:to] = mixed(sums * inverse[local])
         at = to
-    return out, bounds
+    return out, bounds, starts
 
 
 def window_hashes(words: np.ndarray, size: int, seed: int = 1) -> np.ndarray:

@@ -76,7 +76,7 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
         end = np.array([end_id], "<u4").tobytes()
         part, first = TaskContext.get().partitionId(), 0
         for batch in slices(batches):
-            texts = [encoder.encode(t) + end for t in batch["text"].to_pylist()]
+            texts = [ids + end for ids in encoder.encode(batch["text"])]
             ids = np.frombuffer(b"".join(texts), "<u4")
             blocks = [pack_block(ids[k:k + BLOCK_VALUES]) for k in range(0, len(ids), BLOCK_VALUES)]
             starts = np.cumsum([0] + [len(b) for b in blocks])[:-1]

@@ -3,17 +3,28 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Sequence
+from tokenizers.pre_tokenizers import CharDelimiterSplit
+
+from cinescope.llm.texts import FOLDED, located_words, utf8_column
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
-# Words remembered by one encoder; at this size it starts afresh, so its memory is bounded.
-MAX_WORDS = 800_000
-_STOPS = b".,"
-_ALPHANUMERIC = frozenset(b"abcdefghijklmnopqrstuvwxyz0123456789")
+# Beyond this number an encoder forgets the words that it has not met for longest; it needs some 50 bytes for each.
+MAX_WORDS = 1_000_000
+# The pieces of words of ASCII characters and Latin, Greek and Cyrillic letters: letters, single digits and signs.
+# Apostrophes can join letters to them, and some letters change when they are composed or lower-cased; such words are left out.
+_LETTERS = "a-zÀ-ÖØ-öø-įı-ɏά-ώЀ-ҁҊ-ԓ"
+_PIECE = f"[{_LETTERS}]+|[0-9]|[!-&(-/:-@[-`{{-~]+"
+_PIECES, _PLAIN = re.compile(_PIECE), re.compile(f"(?:{_PIECE})+")
+_WORD_END = "</w>"
 
 
 def default_vocabulary() -> str:
@@ -21,50 +32,95 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
+def _byte_letters() -> str:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else one from U+0100 on; a space stays."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    letters = [chr(byte if byte in printable else next(others)) for byte in range(256)]
+    letters[32] = " "
+    return "".join(letters)
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that lower-cases and never joins text across white space.
+    """Encodes texts with a byte-level tokenizer that lower-cases and never joins text across white space.
 
-    The ids of a text are then those of its words in a row, so words are encoded once
-    and looked up from then on.  A text holding the opening of a special token, which
-    is matched before lower-casing, goes to the tokenizer whole.
+    The ids of a text are then those of its words in a row, so words are encoded once and
+    looked up from then on, by a 64-bit hash in sorted arrays.  New words go to the tokenizer's
+    model in pieces, unusual ones through all of its steps.  A text holding the opening of a special
+    token, which is matched before lower-casing, goes to the tokenizer whole.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, text: str | None) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers; a null text has none."""
-        text = text or ""
-        if "<|" in text:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.encode().lower().split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(words)
-            return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: list[bytes]) -> None:
-        if len(self.known) > MAX_WORDS:
-            self.known.clear()
-        new = {w for w in words if w not in self.known}
-        # A single stop after a letter or digit is always a token of its own.
-        stopped = {w for w in new if len(w) > 1 and w[-1] in _STOPS and w[-2] in _ALPHANUMERIC}
-        stems = {w[:-1] for w in stopped} | {w[-1:] for w in stopped}
-        self._encode_words([w for w in (new - stopped) | stems if w not in self.known])
-        for w in stopped:
-            self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
-
-    def _encode_words(self, words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4")
-        starts = np.cumsum([0] + [len(t) + 1 for t in texts])
-        cuts = np.searchsorted(np.array([start for start, _ in encoded.offsets], np.int64), starts)
-        for word, start, end in zip(words, cuts[:-1].tolist(), cuts[1:].tolist()):
-            self.known[word] = ids[start:end].tobytes()
+        self.tokenizer, self.model = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.model.normalizer, self.model.pre_tokenizer = Sequence([]), CharDelimiterSplit(" ")
+        self.letters = _byte_letters()
+        self.is_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.is_end[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith(_WORD_END)]] = True
+        self.hashes, self.ids, self.turn = np.zeros(0, np.uint64), np.zeros(0, "<u4"), 0
+        # For each known word, where its ids start, how many there are, and the turn that met it last.
+        self.words = np.zeros((3, 0), np.int64)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
+        data, offsets = utf8_column(texts)
+        hashes, bounds, places = located_words(data, offsets, FOLDED)
+        distinct, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        self.turn += 1
+        at, known = self._find(distinct)
+        self.words[2, at[known]] = self.turn
+        if not known.all():
+            raw, nexts, new = data.tobytes(), np.append(places, len(data)), first[~known]
+            self._learn(distinct[~known], [raw[a:b].strip().lower().decode() for a, b in zip(places[new].tolist(), nexts[new + 1].tolist())])
+            at, _ = self._find(distinct)
+        starts, sizes = self.words[:2, at][:, word]
+        ends = np.append(0, np.cumsum(sizes))
+        ids = self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
+        cuts = (4 * ends[bounds]).tolist()
+        out = [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+        for k in np.flatnonzero(pc.fill_null(pc.match_substring(texts, "<|"), False).to_numpy(zero_copy_only=False)).tolist():
+            out[k] = np.array(self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, "<u4").tobytes()
+        return out
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's place among the known ones, and whether it is there."""
+        at = np.searchsorted(self.hashes, hashes)
+        return at, np.append(self.hashes, ~np.uint64(0))[at] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        if len(self.hashes) > MAX_WORDS:
+            self._forget()
+        is_plain = np.array([_PLAIN.fullmatch(word) is not None for word in words])
+        plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids, sizes = zip(self._plain_ids([words[k] for k in plain.tolist()]), self._other_ids([words[k] for k in other.tolist()]))
+        sizes, hashes = np.concatenate(sizes), hashes[np.concatenate([plain, other])]
+        new = np.stack([len(self.ids) + np.cumsum(sizes) - sizes, sizes, np.full(len(sizes), self.turn)])
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.ids = np.concatenate([self.ids, *ids])
+        self.hashes, self.words = np.insert(self.hashes, at, hashes[order]), np.insert(self.words, at, new[:, order], axis=1)
+
+    def _forget(self) -> None:
+        """Drop the half of the words met longest ago, but none of this turn."""
+        met = self.words[2]
+        kept = (met > np.median(met)) | (met == self.turn)
+        starts, sizes = self.words[:2, kept]
+        ends = np.cumsum(sizes)
+        self.ids = self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
+        self.hashes, self.words = self.hashes[kept], np.stack([ends - sizes, sizes, met[kept]])
+
+    def _plain_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words in a row, and how many each has."""
+        pieces = [_PIECES.findall(word) for word in words]
+        spelt = " ".join(" ".join(some) for some in pieces).lower().encode().decode("latin-1").translate(self.letters)
+        ids = np.array(self.model.encode_batch_fast([spelt], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.append(0, np.flatnonzero(self.is_end[ids]) + 1)
+        return ids, np.diff(ends[np.cumsum([0, *map(len, pieces)])])
+
+    def _other_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
+        return np.array(encoded.ids, "<u4"), np.diff(np.searchsorted(np.array([start for start, _ in encoded.offsets], np.int64), starts))
 
 
 @cache

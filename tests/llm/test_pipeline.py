@@ -1,5 +1,7 @@
 """Each stage of the corpus pipeline takes effect and leaves clean documents alone."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.odd_rows import documents, texts, words
 
@@ -31,6 +33,19 @@ def test_one_changed_word_in_fifty_makes_a_near_copy(spark, tmp_path):
     assert [r.doc_id for r in corpus_pipeline.one_of_each_group(spark, documents(spark, rows), str(tmp_path)).collect()] == [1, 3]
 
 
+def test_texts_without_labels_are_kept_and_languages_can_be_chosen(spark, tmp_path):
+    rows = [(1, "the cat and the dog", "en"), (2, "the man and the sea", "en"), (3, "le chat et le chien", "fr"), (4, "12 !", "en"), (None, "the cat", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = lambda docs, *more: sorted(r.doc_id for r in corpus_pipeline.with_known_language(spark, docs, str(tmp_path), *more).collect())
+    assert kept(docs) == kept(docs.withColumn("lang", F.lit(None).cast("string"))) == [1, 2, 3]
+    assert kept(docs, ("fr",)) == [3]
+
+
+def test_repeated_rows_leave_one_copy(spark, tmp_path):
+    docs = documents(spark, [(1, " ".join(words(1, 60))), (1, " ".join(words(1, 60))), (2, " ".join(words(1, 60))), (3, "short"), (3, "other text")])
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path)).collect()) == [1, 3]
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, {}).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

@@ -1,17 +1,20 @@
 """Token files and packing against the tokenizer run on whole texts."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from cinescope.llm import tokens
 from cinescope.llm.packing import pack_documents
 from cinescope.llm.token_files import pack_block, read_token_files, unpack_block, write_token_files
 from cinescope.llm.tokens import END_ID, WordEncoder, default_vocabulary
-from tests.llm.odd_rows import documents, texts
+from tests.llm.odd_rows import documents, texts, words
 
 TOKENIZER = Tokenizer.from_file(default_vocabulary())
+ENCODER = WordEncoder(default_vocabulary())
 
 
 def whole(text):
@@ -19,10 +22,18 @@ def whole(text):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.text(alphabet="aB é.,'s\ń\xa0日1½-<|>İ", max_size=20))
-def test_words_encode_like_the_whole_text(text):
+@given(st.lists(st.text(alphabet="aB É.,'s\n\u0301\xa0日1½-<|>İΣσж_{\x1c", max_size=20), max_size=4))
+def test_words_encode_like_the_whole_text(some):
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in ENCODER.encode(pa.array(some, pa.string()))] == [*map(whole, some)]
+
+
+def test_an_encoder_forgets_words_but_stays_right(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_WORDS", 100)
     encoder = WordEncoder(default_vocabulary())
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole(text)
+    for k in range(30):
+        some = [" ".join(words(k % 7, 60)), None, "", f"Word{k}. l'été {k}", " ".join(words(k, 10))]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(some))] == [*map(whole, some)]
+    assert len(encoder.hashes) < 300
 
 
 @settings(max_examples=100, deadline=None)

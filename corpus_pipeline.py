@@ -26,14 +26,32 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
-def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out texts without any letter, and null ones, for which no language can be told."""
-    return without(docs, predict_languages(docs, language_prototypes(docs)).where(F.col("lang_pred") == UNDETERMINED))
+def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: tuple[str, ...] = ()) -> DataFrame:
+    """Keep texts in the given languages, or in any if none are given, and leave out those without a letter.
+
+    Languages are learnt from the documents' labels; without any label every text with a letter is kept.  Rows
+    without an id are left out, as later stages name what they remove by its id.
+    """
+    docs = docs.where(F.col("doc_id").isNotNull())
+    prototypes = language_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    wanted = F.col("lang_pred").isin(*languages) if languages else F.col("lang_pred") != UNDETERMINED
+    return without(docs, predict_languages(docs, prototypes).where(~wanted))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies, which share four fifths of their runs of five words."""
-    return without(docs, similar_documents(docs, words=5, percent=80).where("component_id <> doc_id"))
+    """Keep the document with the smallest id of each group of copies and near copies, which share four fifths of their runs of five words.
+
+    Of several rows with that id one is kept.
+    """
+    kept = without(docs, similar_documents(docs, words=5, percent=80).where("component_id <> doc_id"))
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = materialize(repeated, run_dir(spark, "repeated"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,8 +22,10 @@ from cinescope.sources.tables import read_table
 
 DIMENSIONS = 1024
 UNDETERMINED = "und"
-# Texts are counted in pieces of at most this many characters, and this many kinds of letter runs are bound at a time.
-PIECE_CHARS = 1 << 20
+# Texts are counted in pieces of at most this many characters, as many at a time as have that many in all, but no
+# more than COUNTED_AT_ONCE; so many kinds of letter runs are bound at a time.
+PIECE_CHARS = 1 << 18
+COUNTED_AT_ONCE = 512
 BOUND_AT_ONCE = 4096
 
 _SPACE = 32
@@ -79,10 +81,10 @@ def text_vectors(texts: list[str | None], dimensions: int) -> np.ndarray:
             held.append(text[start:start + PIECE_CHARS])
             rows.append(row)
             size += len(held[-1])
-            if size >= PIECE_CHARS:
+            if size >= PIECE_CHARS or len(held) == COUNTED_AT_ONCE:
                 _count_runs(held, rows, vectors)
                 held, rows, size = [], [], 0
-    if size > 2:
+    if held:
         _count_runs(held, rows, vectors)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 

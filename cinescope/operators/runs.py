@@ -44,3 +44,16 @@ def rating_outcomes(events: DataFrame, score_runs: DataFrame) -> DataFrame:
     scores = movies.toDF("user_id", "run_ts", "item_id", "prediction")
     return (dated.join(scores, ["user_id", "run_ts", "item_id"], "left")
             .select(F.col("user_id").cast("int"), "item_id", "rating", "ts", "run_ts", "prediction"))
+
+
+def latest_unseen(runs: DataFrame, rated: DataFrame) -> DataFrame:
+    """``user_id, item_id, title, prediction, run_ts, rank``: each user's latest run without the movies in ``rated``.
+
+    A movie that the run holds several times counts once, with its highest prediction.
+    """
+    latest = runs.groupBy("user").agg(F.max("run_ts").alias("run_ts"))
+    movies = (runs.join(latest, ["user", "run_ts"]).groupBy(F.col("user").alias("user_id"), F.col("movie").alias("item_id"), "run_ts")
+              .agg(F.max("title").alias("title"), F.max("prediction").alias("prediction")))
+    unseen = movies.join(rated.select(F.col("user_id").cast("bigint"), F.col("item_id").cast("bigint")).distinct(), ["user_id", "item_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("prediction"), "item_id"))
+    return unseen.select("user_id", "item_id", "title", "prediction", "run_ts", rank.alias("rank"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinescope.operators import approx, cleaning, popularity
+from cinescope.operators import approx, cleaning, popularity, together
 from cinescope.plans.sqltext import (CLEAN_CATALOGUE_CTE, CLEAN_RATINGS_CTE, ENRICHED_CTE, POPULARITY_CTE,
                                      VALID_RATINGS_CTE, int32_of, int64_of, rating_of)
 from cinescope.session import materialize, run_dir
@@ -237,3 +237,19 @@ GENRE_POPULARITY_SQL = (f"WITH {CLEAN_RATINGS_CTE},\n"
                         "SELECT genre, CAST(count(*) AS BIGINT) AS n_movies, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_ratings, "
                         "CASE WHEN coalesce(sum(n), 0) > 0 THEN sum(s) / sum(n) END AS mean_rating "
                         "FROM genres LEFT JOIN per_movie USING (item_id) GROUP BY genre")
+
+
+def liked_together(spark: SparkSession, tables_dir: str, min_rating: float = 3.0, min_share: float = 0.01,
+                   out_path: str | None = None) -> DataFrame:
+    """``item_id, other_id, n_both, lift`` of movies that many of the same users liked, written as a table."""
+    pairs = together.liked_together(clean_ratings(spark, tables_dir), min_rating, min_share)
+    return materialize(pairs, out_path or f"{run_dir(spark, 'liked-together')}/pairs", sort_by=["item_id", "other_id"])
+
+
+LIKED_TOGETHER_SQL = f"""WITH {CLEAN_RATINGS_CTE},
+likes AS (SELECT DISTINCT user_id, item_id FROM clean WHERE rating >= 3.0),
+n AS (SELECT item_id, count(*) AS n FROM likes GROUP BY item_id), u AS (SELECT count(DISTINCT user_id) AS users FROM likes)
+SELECT a.item_id, b.item_id AS other_id, CAST(count(*) AS BIGINT) AS n_both,
+  count(*) * CAST(any_value(users) AS DOUBLE) / (any_value(na.n) * CAST(any_value(nb.n) AS DOUBLE)) AS lift
+FROM likes a JOIN likes b ON b.user_id = a.user_id AND b.item_id > a.item_id JOIN n na ON na.item_id = a.item_id
+JOIN n nb ON nb.item_id = b.item_id CROSS JOIN u GROUP BY a.item_id, b.item_id HAVING count(*) >= 0.01 * any_value(users)"""

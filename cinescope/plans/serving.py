@@ -12,6 +12,7 @@ from cinescope.operators.scoring import FactorModel
 from cinescope.plans.preparation import clean_ratings, item_popularity
 from cinescope.plans.sqltext import CANDIDATES_CTE, CLEAN_RATINGS_CTE, POPULARITY_CTE, TITLES_CTE, dot_of
 from cinescope.session import materialize, run_dir
+from cinescope.sources.models import served_version
 from cinescope.sources.tables import MOVIE_FACTORS, MOVIE_ROWS, RATING_ROWS, USER_FACTORS, id_table, read_table
 
 DEFAULT_USER = 10
@@ -19,11 +20,15 @@ DEFAULT_K = 10
 
 
 def factor_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> FactorModel:
-    """The factor model saved at ``model_path``, else the one of the tables folder."""
-    if model_path:
+    """The factor model saved at ``model_path``, else the one of the tables folder.
+
+    ``model_path`` may also be a folder of model versions, of which the served one is taken.
+    """
+    version = served_version(spark, model_path) if model_path else tables_dir
+    if version is None:
         return factors(load(model_path))
-    return FactorModel(users=read_table(spark, tables_dir, USER_FACTORS),
-                       items=read_table(spark, tables_dir, MOVIE_FACTORS))
+    return FactorModel(users=read_table(spark, version, USER_FACTORS),
+                       items=read_table(spark, version, MOVIE_FACTORS))
 
 
 def popular_candidates(spark: SparkSession, tables_dir: str, model: FactorModel, n: int = 100,
@@ -172,3 +177,21 @@ REGRESSION_METRICS_SQL = (f"WITH {CLEAN_RATINGS_CTE},\n"
                           "avg(abs(y - p)) AS mae, CASE WHEN var_pop(y) > 0 THEN 1 - sum((y - p) * (y - p)) / "
                           "(var_pop(y) * count(*)) END AS r2, var_pop(p) + (avg(p) - avg(y)) ^ 2 AS explained_variance "
                           "FROM p")
+
+
+def ranking_quality(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """``ordering, n_users, ndcg``: how well the saved model orders what each user rated, and how well plain popularity does."""
+    return metrics.ranking_quality(predict_ratings(spark, tables_dir), item_popularity(spark, tables_dir), k)
+
+
+RANKING_QUALITY_SQL = f"""WITH {CLEAN_RATINGS_CTE},
+{POPULARITY_CTE},
+m AS (SELECT c.user_id, c.item_id, avg(CAST(c.rating AS DOUBLE)) AS rating, max({dot_of('u.features', 'm.features')}) AS prediction
+  FROM clean c JOIN user_factors u ON u.id = c.user_id JOIN movie_factors m ON m.id = c.item_id GROUP BY ALL),
+o AS (SELECT user_id, rating, unnest(['model', 'popularity', 'best']) AS ordering, unnest([
+    row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, item_id), row_number() OVER (PARTITION BY user_id ORDER BY n_ratings DESC, item_id),
+    row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, item_id)]) AS place FROM m JOIN popularity USING (item_id)),
+g AS (SELECT user_id, ordering, count(*) AS n, sum(CASE WHEN place <= 10 THEN rating / log2(place + 1) END) AS gain FROM o GROUP BY ALL)
+SELECT w.ordering, CAST(count(g.user_id) AS BIGINT) AS n_users, avg(g.gain / b.gain) AS ndcg
+FROM (VALUES ('model'), ('popularity')) w(ordering)
+LEFT JOIN (g JOIN g b ON b.user_id = g.user_id AND b.ordering = 'best' AND b.n > 1 AND b.gain > 0) ON g.ordering = w.ordering GROUP BY w.ordering"""

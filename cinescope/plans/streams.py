@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from cinescope.functions.messages import SCORED, utf8_text
 from cinescope.operators import recommend
 from cinescope.operators.joins import spread
-from cinescope.operators.runs import rating_outcomes
+from cinescope.operators.popularity import top_popular
+from cinescope.operators.runs import latest_unseen, rating_outcomes
+from cinescope.operators.scoring import FactorModel
+from cinescope.plans.preparation import clean_ratings, item_popularity
 from cinescope.plans.serving import factor_model, popular_candidates
 from cinescope.session import materialize, run_dir
 from cinescope.streaming import events as ev
@@ -22,7 +25,7 @@ from cinescope.streaming.progress import PROGRESS_SCHEMA, read_up_to
 from cinescope.streaming.redeliveries import HISTORY_SCHEMA, redelivery_handler, undecided
 from cinescope.streaming.scoring import SCORED_COLUMNS, score_records, scored_messages_out
 from cinescope.streaming.sinks import BatchTable, await_done, run_batches, start_append
-from cinescope.streaming.topic import TOPIC_COLUMNS, TOPIC_SCHEMA, read_topic_stream
+from cinescope.streaming.topic import TOPIC_COLUMNS, TOPIC_SCHEMA, read_topic, read_topic_stream
 from cinescope.sources.tables import SCORE_RUNS, TOPIC_RECORDS, read_table, table_path
 
 # Above every micro-batch's number.
@@ -94,10 +97,10 @@ def stream_publish_scores(spark: SparkSession, tables_dir: str, root: str | None
 
 
 def _land(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None, late: BatchTable | None = None,
-          windows: BatchTable | None = None, kafka: dict | None = None) -> tuple[DataFrame, BatchTable]:
+          windows: BatchTable | None = None, kafka: dict | None = None, partitions: int = 0) -> tuple[DataFrame, BatchTable]:
     """Land the available events; all landed rows, and how far each partition was read."""
     landed, progress = BatchTable(f"{root}/landed"), BatchTable(f"{root}/progress")
-    handler = ev.landing_handler(landed, progress, late, windows)
+    handler = ev.landing_handler(landed, progress, late, windows, partitions)
     await_done(run_batches(_topic(spark, tables_dir, kafka), f"{root}/checkpoint", handler, trigger))
     return landed.read_all(spark, ev.LANDED_SCHEMA), progress
 
@@ -109,6 +112,46 @@ def land_rating_events(spark: SparkSession, tables_dir: str, root: str | None =
     return ev.current_events(landed)
 
 
+def update_popularity(spark: SparkSession, tables_dir: str, root: str | None = None, trigger: dict | None = None,
+                      kafka: dict | None = None, n: int = 100) -> DataFrame:
+    """``item_id, n_ratings, n_new, was_candidate, candidate``: the movies' rating counts kept current from the stream.
+
+    The counts are stored below ``root``, first those of the clean ratings.  Each micro-batch adds its new events to the counts
+    stored before it, so ratings counted once are not read again.  ``candidate`` marks the n most-rated movies now, ``was_candidate`` those
+    before the stream.
+    """
+    root = _root(spark, "popularity", root)
+    counts, landed, schema = BatchTable(f"{root}/counts"), BatchTable(f"{root}/landed"), "item_id int, n_before bigint, n_new bigint"
+    if counts.latest_before(spark, 0, schema) is None:
+        start = item_popularity(spark, tables_dir).select("item_id", F.col("n_ratings").alias("n_before"), F.lit(0).cast("bigint").alias("n_new"))
+        counts.write(start, -1)
+    land = ev.landing_handler(landed, BatchTable(f"{root}/progress"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        land(batch, batch_id)
+        new = batch.sparkSession.read.schema(ev.LANDED_SCHEMA).parquet(landed.folder(batch_id))
+        counts.write(ev.counted_events(counts.latest_before(batch.sparkSession, batch_id, schema), new), batch_id)
+
+    await_done(run_batches(_topic(spark, tables_dir, kafka), f"{root}/checkpoint", handle, trigger))
+    now = counts.latest_before(spark, NO_BATCH, schema).withColumn("n_ratings", F.col("n_before") + F.col("n_new"))
+    before = top_popular(now.where("n_before > 0").select("item_id", F.col("n_before").alias("n_ratings")), n)
+    marks = [top.select("item_id", F.lit(True).alias(name)) for top, name in ((before, "was_candidate"), (top_popular(now, n), "candidate"))]
+    marked = now.join(F.broadcast(marks[0]), "item_id", "left").join(F.broadcast(marks[1]), "item_id", "left")
+    return marked.select("item_id", "n_ratings", "n_new", *(F.coalesce(name, F.lit(False)).alias(name) for name in ("was_candidate", "candidate")))
+
+
+def unseen_recommendations(spark: SparkSession, tables_dir: str, root: str | None = None, trigger: dict | None = None,
+                           kafka: dict | None = None, out_path: str | None = None) -> DataFrame:
+    """``user_id, item_id, title, prediction, run_ts, rank``: each user's latest stored run without the movies they have rated.
+
+    Ratings are the clean ones and those landed from the stream.  The shelves are written as a table, replacing an earlier one at ``out_path``.
+    """
+    events = land_rating_events(spark, tables_dir, root, trigger, kafka).select("user_id", "item_id")
+    rated = clean_ratings(spark, tables_dir).select("user_id", "item_id").union(events)
+    shelves = latest_unseen(read_table(spark, tables_dir, SCORE_RUNS), rated)
+    return materialize(shelves, out_path or f"{run_dir(spark, 'shelves')}/shelves", sort_by=["user_id", "rank"])
+
+
 def recommendation_outcomes(spark: SparkSession, tables_dir: str, root: str | None = None,
                             trigger: dict | None = None, kafka: dict | None = None) -> DataFrame:
     """What the user's latest stored run before each landed rating had predicted for that movie."""
@@ -116,19 +159,30 @@ def recommendation_outcomes(spark: SparkSession, tables_dir: str, root: str | No
     return rating_outcomes(events, read_table(spark, tables_dir, SCORE_RUNS))
 
 
-def stream_popularity_windows(spark: SparkSession, tables_dir: str, root: str | None = None,
-                              trigger: dict | None = None, kafka: dict | None = None) -> DataFrame:
+def _partitions(spark: SparkSession, tables_dir: str, kafka: dict | None, given: int | None) -> int:
+    """How many partitions the topic has: as given, or as found in files of records; 0 if unknown."""
+    if given is not None or kafka is not None:
+        return given or 0
+    return read_topic(spark, f"{table_path(tables_dir, TOPIC_RECORDS)}*").select("topic", "partition").distinct().count()
+
+
+def stream_popularity_windows(spark: SparkSession, tables_dir: str, root: str | None = None, trigger: dict | None = None,
+                              kafka: dict | None = None, partitions: int | None = None) -> DataFrame:
     """``window_start, item_id, n_events, mean_rating`` per UTC hour of event time, late events excluded.
 
     Final windows come from the sink, where each was written once; the rest are counted as they stand.
-    Events dated beyond the year 9999 share a NULL window.
+    Events dated beyond the year 9999 share a NULL window.  Windows are final only once each of the topic's
+    ``partitions`` has been read; give their number for Kafka and wherever some may still be without files.
     """
+    partitions = _partitions(spark, tables_dir, kafka, partitions)
     root = _root(spark, "event-windows", root)
     windows = BatchTable(f"{root}/windows")
-    landed, progress = _land(spark, tables_dir, root, trigger, windows=windows, kafka=kafka)
+    landed, progress = _land(spark, tables_dir, root, trigger, windows=windows, kafka=kafka, partitions=partitions)
     newest = progress.latest_before(spark, NO_BATCH, PROGRESS_SCHEMA)
-    still_open = ev.open_windows(landed, None if newest is None else read_up_to(newest))
-    return windows.read_all(spark, ev.WINDOWS_SCHEMA).drop("batch_id").unionByName(still_open)
+    all_read = None if newest is None else read_up_to(newest, partitions)
+    if all_read is None:
+        return ev.open_windows(landed, None)
+    return ev.last_counts(windows.read_all(spark, ev.WINDOWS_SCHEMA)).unionByName(ev.open_windows(landed, all_read))
 
 
 def stream_late_events(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -143,12 +197,16 @@ def stream_late_events(spark: SparkSession, tables_dir: str, root: str | None =
     return ev.late_rows(ev.current_events(landed))
 
 
-def stream_dedup_redeliveries(spark: SparkSession, tables_dir: str, root: str | None = None,
-                              trigger: dict | None = None, kafka: dict | None = None) -> DataFrame:
-    """Records that do not repeat an equal (key, value) record of the hour before, all columns unchanged."""
+def stream_dedup_redeliveries(spark: SparkSession, tables_dir: str, root: str | None = None, trigger: dict | None = None,
+                              kafka: dict | None = None, partitions: int | None = None) -> DataFrame:
+    """Records that do not repeat an equal (key, value) record of the hour before, all columns unchanged.
+
+    Nothing is decided before each of the topic's ``partitions`` has been read; give their number for
+    Kafka and wherever some may still be without files.
+    """
     root = _root(spark, "redeliveries", root)
     kept, history = BatchTable(f"{root}/kept"), BatchTable(f"{root}/history")
-    handler = redelivery_handler(kept, history, BatchTable(f"{root}/progress"))
+    handler = redelivery_handler(kept, history, BatchTable(f"{root}/progress"), _partitions(spark, tables_dir, kafka, partitions))
     await_done(run_batches(_topic(spark, tables_dir, kafka), f"{root}/checkpoint", handler, trigger))
     result = kept.read_all(spark, TOPIC_SCHEMA).select(*TOPIC_COLUMNS)
     newest = history.latest_before(spark, NO_BATCH, HISTORY_SCHEMA)
@@ -204,12 +262,11 @@ def recommend_for_stream_users(spark: SparkSession, tables_dir: str, root: str |
                                kafka: dict | None = None) -> DataFrame:
     """Top-k popular recommendations for each user who sends a scorable request, once per user."""
     root = _root(spark, "stream-user-recommendations", root)
-    model = factor_model(spark, tables_dir)
-    candidates = materialize(popular_candidates(spark, tables_dir, model, n), f"{root}/candidates")
+    candidates = materialize(popular_candidates(spark, tables_dir, factor_model(spark, tables_dir), n), f"{root}/candidates")
     out = BatchTable(f"{root}/recommendations")
     schema = "user_id bigint, item_id int, title string, prediction float, rank int"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, model: FactorModel) -> None:
         scored = score_records(spread(batch), model)
         users = (scored.where((F.col("status") == SCORED) & F.col("request_ids"))
                  .select(F.col("user_id").cast("bigint").alias("user_id")).distinct())
@@ -218,5 +275,6 @@ def recommend_for_stream_users(spark: SparkSession, tables_dir: str, root: str |
             users = users.join(earlier.select("user_id").distinct(), "user_id", "left_anti")
         out.write(recommend.recommend_popular(model, candidates, users, k, n_bound=n), batch_id)
 
-    await_done(run_batches(_topic(spark, tables_dir, kafka), f"{root}/checkpoint", handle, trigger))
+    with factor_model(spark, tables_dir).kept() as model:
+        await_done(run_batches(_topic(spark, tables_dir, kafka), f"{root}/checkpoint", lambda batch, number: handle(batch, number, model), trigger))
     return out.read_all(spark, schema).select("user_id", "item_id", "title", "prediction", "rank")

@@ -44,21 +44,21 @@ def mark_redeliveries(records: DataFrame, window_seconds: int = REDELIVERY_WINDO
 HISTORY_SCHEMA = TOPIC_SCHEMA + ", decided boolean, redelivery boolean"
 
 
-def redelivery_handler(kept: BatchTable, history: BatchTable, progress: BatchTable,
+def redelivery_handler(kept: BatchTable, history: BatchTable, progress: BatchTable, partitions: int = 0,
                        window_seconds: int = REDELIVERY_WINDOW_SECONDS):
     """``foreachBatch`` handler writing the records that are decided not to be redeliveries."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        read_up_to = F.lit(advance(progress, batch, batch_id)[1]).cast("timestamp")
+        read_up_to = F.lit(advance(progress, batch, batch_id, partitions)[1]).cast("timestamp")
         records = batch.select(*TOPIC_COLUMNS).withColumn("decided", F.lit(False))
         previous = history.latest_before(spark, batch_id, HISTORY_SCHEMA)
         if previous is not None:
             records = records.unionByName(previous.select(*TOPIC_COLUMNS, "decided"))
         marked = mark_redeliveries(records, window_seconds).persist()
-        ready = F.col("value").isNull() | (F.col("timestamp") < read_up_to)
+        ready = F.col("value").isNull() | F.coalesce(F.col("timestamp") < read_up_to, F.lit(False))
         kept.write(marked.where(~F.col("decided") & ready & ~F.col("redelivery")).select(*TOPIC_COLUMNS), batch_id)
-        recent = F.col("timestamp") >= read_up_to - F.expr(f"INTERVAL {window_seconds} SECONDS")
+        recent = F.coalesce(F.col("timestamp") >= read_up_to - F.expr(f"INTERVAL {window_seconds} SECONDS"), F.lit(True))
         history.write(marked.where(F.col("value").isNotNull() & recent)
                       .select(*TOPIC_COLUMNS, (F.col("decided") | ready).alias("decided"), "redelivery"), batch_id)
         marked.unpersist()

@@ -41,6 +41,8 @@ CASES = {
     "predict_ratings": (S.predict_ratings, S.PREDICT_RATINGS_SQL),
     "cold_start_rejects": (S.cold_start_rejects, S.COLD_START_REJECTS_SQL),
     "regression_metrics": (S.regression_metrics, S.REGRESSION_METRICS_SQL),
+    "ranking_quality": (S.ranking_quality, S.RANKING_QUALITY_SQL),
+    "liked_together": (P.liked_together, P.LIKED_TOGETHER_SQL),
     "dump_store": (R.dump_store, R.DUMP_STORE_SQL),
     "filter_user_predictions": (R.filter_user_predictions, R.FILTER_USER_PREDICTIONS_SQL),
     "filter_min_score": (R.filter_min_score, R.FILTER_MIN_SCORE_SQL),

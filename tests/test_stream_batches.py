@@ -46,7 +46,7 @@ def cut(rows, share):
     return [[r for r in rows if part(r) == k] for k in range(3)]
 
 
-def results(spark, folder, parts):
+def results(spark, folder, parts, **more):
     """Run each job over the parts, one micro-batch after another."""
     out = {}
     for job in (streams.land_rating_events, streams.stream_popularity_windows, streams.stream_late_events, streams.stream_dedup_redeliveries):
@@ -57,7 +57,8 @@ def results(spark, folder, parts):
             spark.createDataFrame(part, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{tables}/part{k}")
             file, = (f for f in os.listdir(f"{tables}/part{k}") if f.endswith(".parquet"))
             os.rename(f"{tables}/part{k}/{file}", f"{tables}/{name}")
-            got = job(spark, tables, root=f"{tables}/root").collect()
+            given = more if job in (streams.stream_popularity_windows, streams.stream_dedup_redeliveries) else {}
+            got = job(spark, tables, root=f"{tables}/root", **given).collect()
         out[job.__name__] = sorted(map(str, got))
     return out
 
@@ -80,6 +81,11 @@ def test_three_batches_give_the_same(spark, tmp_path, in_one_batch, share):
     assert results(spark, str(tmp_path), cut(records(), share)) == in_one_batch
 
 
+def test_a_partition_may_first_be_read_after_another(spark, tmp_path, in_one_batch):
+    parts = [[r for r in records() if r[3] == p] for p in (0, 1)]
+    assert results(spark, str(tmp_path), parts, partitions=2) == in_one_batch
+
+
 def test_final_windows_are_written_once_and_never_change(spark, tmp_path):
     results(spark, str(tmp_path), cut(records(), {0: (0.4, 0.8), 1: (0.4, 0.8)}))
     written = BatchTable(f"{tmp_path}/stream_popularity_windows/root/windows").read(spark).collect()

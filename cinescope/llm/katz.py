@@ -222,7 +222,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id"), F.lit(-(-size // BLOCK_BYTES) or 1)).alias("block")
     placed = texts.select(block, "doc_id", "held_out", "text").repartition("block")
-    found = (placed.sortWithinPartitions("block").select("block", "text").mapInArrow(_block_keys, "block long, is_word boolean, key long")
+    found = (placed.sortWithinPartitions("block").mapInArrow(_block_keys, "block long, is_word boolean, key long")
              .join(values, ["is_word", "key"]).select("block", "is_word", "key", "value"))
     return (placed.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_score_block, SCORES_SCHEMA)
             .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),

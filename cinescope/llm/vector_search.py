@@ -27,12 +27,13 @@ LEAF_VECTORS = 64
 FOUND_SCHEMA = "query_id long, vec_id long, score long"
 
 
+as_integers = np.frompyfunc(int, 1, 1)
+
+
 def scaled(components: np.ndarray) -> np.ndarray:
     """Whole-numbered components: floats where every inner product is exact in them, else Python integers."""
     whole = np.floor(SCALE * components)
-    if np.abs(whole).max(initial=0) ** 2 * whole.shape[1] < 2**53:
-        return whole
-    return np.frompyfunc(int, 1, 1)(whole)
+    return whole if np.abs(whole).max(initial=0) ** 2 * whole.shape[1] < 2**53 else as_integers(whole)
 
 
 class Shard:
@@ -63,7 +64,10 @@ class Shard:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, floors: list[int | None], k: int) -> Iterator[tuple[int, int, int]]:
         """Each query's up to ``k`` best vectors that reach its floor: query id, vector id and score."""
-        bounds = np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
+        vectors, low, high = self.vectors, self.low, self.high
+        if vectors.dtype != queries.dtype:  # products of floats and large integers would be rounded
+            queries, vectors, low, high = map(as_integers, (queries, vectors, low, high))
+        bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
         for query_id, query, bound, floor in zip(query_ids.tolist(), queries, bounds, floors):
             best: list[tuple[int, int]] = []  # as score and negated id, worst first
             least = (-float("inf") if floor is None else floor, -float("inf"))
@@ -75,7 +79,7 @@ class Shard:
                     for child in self.children[node]:
                         heapq.heappush(nodes, (-bound[child], self.least_id[child], child))
                     continue
-                scores = self.vectors[rows] @ query
+                scores = vectors[rows] @ query
                 for at in np.flatnonzero(scores >= least[0]).tolist():
                     one = (int(scores[at]), -int(self.ids[rows[at]]))
                     if -one[1] != query_id and one >= least:

@@ -37,6 +37,16 @@ def test_products_beyond_exact_floats(spark):
     assert [tuple(r) for r in got] == [(0, 1, 3, 2**63 - 1), (0, 2, 2, (256 * 3_000_000) ** 2 + 3 * 65536)]
 
 
+def test_large_queries_among_small_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 8)
+    some = np.random.default_rng(2)
+    rows = [(k, (some.normal(size=3) * (1e9 if k % 10 == 0 else 3e4)).tolist()) for k in range(40)]
+    got = vector_search.nearest_by_inner_product(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 5 == 0).collect()
+    limit = 2**63 - 1
+    expected = [(q, i, max(-limit, min(limit, s))) for q, _, i, s in searched(rows)]
+    assert sorted((r.query_id, r.vec_id, r.score) for r in got) == sorted(expected)
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_search.nearest_by_inner_product(none, F.col("vec_id") % 50 == 0).collect() == []

@@ -13,7 +13,7 @@ import inspect
 from cinescope.plans import erasure, messages, predictions, preparation, serving, streams, training
 from cinescope.session import build_session
 
-MODULES = (preparation, serving, training, predictions, messages, streams)
+MODULES = (preparation, serving, training, predictions, messages, streams, erasure)
 
 
 def jobs() -> dict:

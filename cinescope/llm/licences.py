@@ -1,13 +1,16 @@
 """Finding known licence texts by the digest of their canonical form.
 
 Documents and known texts are brought to one form: lower case, American spellings, no
-title or copyright lines, and single spaces in place of all punctuation and white space.  The
-digests of whole documents and of each of their lines are then joined to the digests
-of the known texts.
+title or copyright lines, one name for whoever grants the licence, and single spaces in place of
+all punctuation and white space.  The digests of whole documents and of each of their lines are
+then joined to the digests of the known texts: the full licences in ``licence_texts``, each in a
+file named by its identifier, and the short texts and notices below.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +21,6 @@ EQUIVALENT_SPELLINGS = {
     "licence": "license",
     "sub-license": "sublicense",
     "non-commercial": "noncommercial",
-    "per cent": "percent",
-    "copyright holder": "copyright owner",
     "favour": "favor",
     "judgement": "judgment",
     "organisation": "organization",
@@ -27,6 +28,20 @@ EQUIVALENT_SPELLINGS = {
     "&": "and",
 }
 
+# Parts that change from copy to copy of a licence, as patterns over lower-case text, each with what is put in its place.
+CHANGING_PARTS = {
+    r"^\s*(the )?[\w. -]{1,40} license( \(\w+\))?\s*\n": "",
+    r"(?m)^\W*((copyright\b|\(c\)|©).*(\d{4}|\(c\)|©).*|all rights reserved\W*)$": "",
+    r"\bper\s+cent\b": "percent",
+    r"\bcopyright\s+holder": "copyright owner",
+    r"neither\s+the\s+names?\s+of\s[^,;:]{1,120}?\snor\s+the\s+names\s+of\s": "neither the name of the owner nor the names of ",
+    r"\b(regents|copyright\s+owners?)\s+(and|or)\s+contributors\b": "owner $2 contributors",
+    r"\b(51\s+franklin|59\s+temple|675\s+mass)\b[\w\s,.-]{10,80}?\busa\b": "",
+}
+
+# The words after which a licence only explains how to apply it.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
 LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
 SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
@@ -39,7 +54,7 @@ SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RE
 PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
 THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-# Licence identifiers with the full texts and the one-line notices that stand for them.
+# Licence identifiers with short full texts and the one-line notices that stand for them.
 KNOWN_TEXTS = [
     ("MIT", """MIT License
 
@@ -81,8 +96,8 @@ def canonical_lines(text: Column) -> Column:
     text = F.lower(text)
     for spelling, kept in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(kept))
-    text = F.regexp_replace(text, r"^\s*(the )?[\w. -]{1,40} license( \(\w+\))?\s*\n", "")
-    text = F.regexp_replace(text, r"(?m)^\W*(copyright\b|\(c\)|©).*(\d{4}|\(c\)|©).*$", "")
+    for pattern, kept in CHANGING_PARTS.items():
+        text = F.regexp_replace(text, pattern, kept)
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
 
 
@@ -91,11 +106,27 @@ def text_digest(canonical: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(canonical, r"\s+", " ")), 256)
 
 
+def full_licences() -> list[tuple[str, str]]:
+    """Identifier and text of each licence in ``licence_texts``: as it is, without its appendix, and all on one line."""
+    texts = []
+    for file in sorted(resources.files(__package__).joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        licence, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, appendix = text.partition(END_OF_TERMS)
+        texts += [(licence, form) for form in ([text, terms + end, terms] if appendix else [text])]
+    # On one line a title cannot be told from the rest and stays; a text that starts with a copyright notice would be all notice.
+    return texts + [(licence, " ".join(text.split())) for licence, text in texts if not text.lstrip().startswith("Copyright")]
+
+
 def licence_digests(spark: SparkSession, known: list[tuple[str, str]] | None = None) -> DataFrame:
-    """``licence`` and ``digest`` of the known texts."""
-    texts = [F.struct(F.lit(licence).alias("licence"), F.lit(text).alias("text")) for licence, text in known or KNOWN_TEXTS]
-    return (spark.range(1).select(F.inline(F.array(*texts)))
-            .select("licence", text_digest(canonical_lines(F.col("text"))).alias("digest")).distinct())
+    """``licence`` and ``digest`` of the known texts.
+
+    The texts are digested here, once, so the plans that use the table carry digests and not texts.
+    Those of which the canonical form keeps nothing are left out, as empty documents would match them.
+    """
+    texts = [F.struct(F.lit(licence).alias("licence"), F.lit(text).alias("text")) for licence, text in known or KNOWN_TEXTS + full_licences()]
+    canonical = spark.range(1).select(F.inline(F.array(*texts))).select("licence", canonical_lines(F.col("text")).alias("text"))
+    digests = canonical.where(F.col("text").rlike(r"\w")).select("licence", text_digest(F.col("text")).alias("digest")).distinct().collect()
+    return spark.range(1).select(F.inline(F.array(*[F.struct(F.lit(r.licence).alias("licence"), F.lit(r.digest).alias("digest")) for r in digests])))
 
 
 def find_licences(documents: DataFrame, digests: DataFrame) -> DataFrame:

@@ -34,8 +34,10 @@ SYMBOLS = 256
 END = b"\n"
 # The key of the end mark among word keys, and the text scored by one task at a time.
 END_KEY = 0
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 24 << 20
 LOT_KEYS = 1_000_000
+# Text worked on at once: a symbol takes some 50 bytes while runs are made and counted.
+SLICE_BYTES = 1 << 19
 
 SCORES_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, base_sum double, score double"
 
@@ -84,7 +86,7 @@ def count_keys(documents: DataFrame) -> DataFrame:
                         keys, counts = keys[order], counts[order]
                         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), is_word)), pa.array(keys), pa.array(counts)], ["is_word", "key", "n"])
 
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             trained = ~batch["held_out"].to_numpy(zero_copy_only=False)
             words, bounds = _word_keys(batch["text"])
             words = words[np.repeat(trained, np.diff(bounds))]
@@ -159,17 +161,20 @@ def run_scores(runs: DataFrame, tables: list[tuple[DataFrame, DataFrame]]) -> Da
 def _block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words and symbol runs of each block; the rows of a block come one after another."""
     def parts() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             blocks = batch["block"].to_numpy()
             cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
             yield from ((int(blocks[start]), batch.slice(start, end - start)) for start, end in pairwise(cuts))
 
     for block, texts in groupby(parts(), key=lambda part: part[0]):
-        words, runs = [np.array([END_KEY])], []
+        found = {True: [np.array([END_KEY])], False: []}
         for _, part in texts:
-            words.append(pd.unique(_word_keys(part["text"])[0]))
-            runs.append(pd.unique(symbol_runs(part["text"].to_pylist())[0]))
-        for is_word, keys in ((True, words), (False, runs)):
+            found[True].append(pd.unique(_word_keys(part["text"])[0]))
+            found[False].append(pd.unique(symbol_runs(part["text"].to_pylist())[0]))
+            for keys in found.values():
+                if sum(map(len, keys[1:])) > LOT_KEYS:
+                    keys[:] = [pd.unique(np.concatenate(keys))]
+        for is_word, keys in found.items():
             keys = np.sort(pd.unique(np.concatenate(keys)))
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(np.full(len(keys), is_word)), pa.array(keys)],
                                              ["block", "is_word", "key"])
@@ -183,7 +188,7 @@ def _score_block(texts: pa.Table, values: pa.Table) -> pa.Table:
     words, counts = pd.Index(keys[is_word]), np.append(numbers[is_word], 0)
     runs, scores = pd.Index(keys[~is_word]), numbers[~is_word]
     end, out = counts[words.get_indexer([END_KEY])[0]], []
-    for batch in slices(texts.combine_chunks().to_batches(), max_bytes=1 << 20):
+    for batch in slices(texts.to_batches(), max_bytes=SLICE_BYTES):
         hashes, bounds = _word_keys(batch["text"])
         found, owner = counts[words.get_indexer(hashes)], np.repeat(np.arange(batch.num_rows), np.diff(bounds))
         symbols, ends = symbol_runs(batch["text"].to_pylist())

@@ -28,16 +28,16 @@ EQUIVALENT_SPELLINGS = {
     "&": "and",
 }
 
-# Parts that change from copy to copy of a licence, as patterns over lower-case text, each with what is put in its place.
-CHANGING_PARTS = {
-    r"^\s*(the )?[\w. -]{1,40} license( \(\w+\))?\s*\n": "",
-    r"(?m)^\W*((copyright\b|\(c\)|©).*(\d{4}|\(c\)|©).*|all rights reserved\W*)$": "",
-    r"\bper\s+cent\b": "percent",
-    r"\bcopyright\s+holder": "copyright owner",
-    r"neither\s+the\s+names?\s+of\s[^,;:]{1,120}?\snor\s+the\s+names\s+of\s": "neither the name of the owner nor the names of ",
-    r"\b(regents|copyright\s+owners?)\s+(and|or)\s+contributors\b": "owner $2 contributors",
-    r"\b(51\s+franklin|59\s+temple|675\s+mass)\b[\w\s,.-]{10,80}?\busa\b": "",
-}
+# Parts that change from copy to copy of a licence: a word that each needs, its pattern over lower-case text, and what is put in its place.
+CHANGING_PARTS = [
+    ("license", r"^\s*(the )?[\w. -]{1,40} license( \(\w+\))?\s*\n", ""),
+    ("", r"(?m)^\W*((copyright\b|\(c\)|©).*(\d{4}|\(c\)|©).*|all rights reserved\W*)$", ""),
+    ("cent", r"\bper\s+cent\b", "percent"),
+    ("copyright", r"\bcopyright\s+holder", "copyright owner"),
+    ("neither", r"neither\s+the\s+names?\s+of\s[^,;:]{1,120}?\snor\s+the\s+names\s+of\s", "neither the name of the owner nor the names of "),
+    ("contributors", r"\b(regents|copyright\s+owners?)\s+(and|or)\s+contributors\b", "owner $2 contributors"),
+    ("usa", r"\b(51\s+franklin|59\s+temple|675\s+mass)\b[\w\s,.-]{10,80}?\busa\b", ""),
+]
 
 # The words after which a licence only explains how to apply it.
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
@@ -96,8 +96,9 @@ def canonical_lines(text: Column) -> Column:
     text = F.lower(text)
     for spelling, kept in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(kept))
-    for pattern, kept in CHANGING_PARTS.items():
-        text = F.regexp_replace(text, pattern, kept)
+    for word, pattern, kept in CHANGING_PARTS:
+        # Finding a word is far cheaper than searching for a pattern; the array gives the text so far a name, so that it is worked out once.
+        text = F.transform(F.array(text), lambda t: F.when(F.contains(t, F.lit(word)), F.regexp_replace(t, pattern, kept)).otherwise(t))[0]
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
 
 
@@ -138,9 +139,9 @@ def find_licences(documents: DataFrame, digests: DataFrame) -> DataFrame:
     ``digests`` is a catalogue of known texts; how it is joined is left to its size.
     """
     canonical = documents.select("doc_id", canonical_lines(F.col("text")).alias("_text"))
-    lines = F.filter(F.split("_text", "\n"), lambda line: F.trim(line) != "")
+    lines = F.array_remove(F.transform(F.split("_text", "\n"), lambda line: F.trim(line)), "")  # a canonical line has single spaces already
     units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), text_digest(F.col("_text")).alias("digest"))),
-                     F.transform(lines, lambda line: F.struct(F.lit(False).alias("whole"), text_digest(line).alias("digest"))))
+                     F.transform(lines, lambda line: F.struct(F.lit(False).alias("whole"), F.sha2(line, 256).alias("digest"))))
     found = (canonical.select("doc_id", F.explode(units).alias("_unit")).select("doc_id", "_unit.*")
              .join(digests.withColumnRenamed("licence", "_licence"), "digest").groupBy("doc_id")
              .agg(F.min(F.when(F.col("whole"), F.col("_licence"))).alias("whole_text"), F.sort_array(F.collect_set("_licence")).alias("licences")))

@@ -63,6 +63,10 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
+        return self.encode_hashed(texts)[0]
+
+    def encode_hashed(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The ids as by ``encode``, and the hashes and bounds of the texts' folded words as by ``word_hashes``."""
         data, offsets = utf8_column(texts)
         hashes, bounds, places = located_words(data, offsets, FOLDED)
         distinct, first, word = np.unique(hashes, return_index=True, return_inverse=True)
@@ -80,7 +84,7 @@ class WordEncoder:
         out = [ids[a:b] for a, b in zip(cuts, cuts[1:])]
         for k in np.flatnonzero(pc.fill_null(pc.match_substring(texts, "<|"), False).to_numpy(zero_copy_only=False)).tolist():
             out[k] = np.array(self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, "<u4").tobytes()
-        return out
+        return out, hashes, bounds
 
     def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each hash's place among the known ones, and whether it is there."""

@@ -1,5 +1,8 @@
 """Token files and packing against the tokenizer run on whole texts."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,8 +11,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cinescope.llm import tokens
-from cinescope.llm.packing import pack_documents
+from cinescope.llm.packing import B, K1, STEPS, Bm25Index, WordSpread, pack_documents, word_cells
 from cinescope.llm.token_files import pack_block, read_token_files, unpack_block, write_token_files
+from cinescope.llm.texts import FOLDED, word_hashes
 from cinescope.llm.tokens import END_ID, WordEncoder, default_vocabulary
 from tests.llm.odd_rows import documents, texts, words
 
@@ -90,5 +94,40 @@ def test_packing_puts_similar_documents_together(spark):
     assert sum(a % 2 == b % 2 for a, b in zip(order, order[1:])) >= 8
 
 
+def test_packing_joins_similar_documents_of_different_partitions(spark):
+    rows = {k: " ".join(["the", "same", "start", *(f"rare{k % 20}x{n}" for n in range(9)), f"own{k}"]) for k in range(40)}
+    pieces = pack_documents(documents(spark, rows).repartition(8), default_vocabulary()).collect()
+    order = list(dict.fromkeys(p.doc_id for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset))))
+    assert len(order) == 40 and all(abs(order.index(k) - order.index(k + 20)) == 1 for k in range(20))
+
+
+def test_neighbours_come_in_the_order_of_their_plain_bm25_score():
+    random = np.random.default_rng(5)
+    words = [[f"w{n}" for n in random.zipf(1.3, size) if n < 500] for size in random.integers(0, 60, 80)]
+    spread_over = Counter(word for text in words for word in set(text))
+    keys = list(spread_over)
+    spread = WordSpread(len(words), word_cells(word_hashes(pa.array(keys), FOLDED)[0]), np.array([spread_over[k] for k in keys]))
+    index = Bm25Index(*word_hashes(pa.array([" ".join(text) for text in words]), FOLDED), spread)
+    mean = sum(map(len, words)) / len(words)
+    used = random.random(len(words)) < 0.3
+
+    def score(seed: int, other: int) -> float:
+        total = 0.0
+        for word in set(words[seed]) & set(words[other]):
+            found_in, n = 2 ** (round(STEPS * math.log2(spread_over[word])) / STEPS), words[other].count(word)
+            idf = math.log((len(words) - found_in + 0.5) / (found_in + 0.5))
+            if idf > 0 and spread_over[word] > 1:
+                total += idf * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words[other]) / mean))
+        return total
+
+    for dropped in (np.zeros(len(words), bool), used):
+        index.drop(dropped)
+        for seed in range(len(words)):
+            scores = [0 if dropped[k] else score(seed, k) for k in range(len(words))]
+            got = index.neighbours(seed).tolist()
+            assert set(got) == {k for k, s in enumerate(scores) if s > 0}
+            assert [scores[k] for k in got] == pytest.approx(sorted((s for s in scores if s > 0), reverse=True))
+
+
 def test_packing_nothing(spark):
     assert pack_documents(documents(spark, {}), default_vocabulary()).collect() == []

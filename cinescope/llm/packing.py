@@ -118,9 +118,13 @@ class Bm25Index:
         terms = self.doc_terms[self.doc_bounds[seed]:self.doc_bounds[seed + 1]]
         if not len(terms):
             return terms
-        postings = [slice(*ends) for ends in zip(self.term_bounds[terms].tolist(), self.term_bounds[terms + 1].tolist())]
-        scores = np.bincount(np.concatenate([self.docs[p] for p in postings]), np.concatenate([self.weights[p] for p in postings]), self.size)
-        return np.argsort(-scores, kind="stable")[:np.count_nonzero(scores)]
+        starts, ends = self.term_bounds[terms], self.term_bounds[terms + 1]
+        sizes = ends - starts
+        starts, sizes = starts[sizes > 0], sizes[sizes > 0]  # most rare words have no unused document left
+        at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        scores = np.bincount(self.docs[at], self.weights[at], self.size)
+        found = np.flatnonzero(scores)
+        return found[np.argsort(-scores[found], kind="stable")]
 
 
 def packing_order(index: Bm25Index, lengths: np.ndarray, window: int) -> Iterator[int]:

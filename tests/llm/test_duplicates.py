@@ -105,6 +105,16 @@ def test_similar_sets_share_a_signature_and_are_found_in_the_tree(percent):
         assert linked_groups(sets, percent) == root
 
 
+def test_sets_with_a_common_passage_share_no_signature():
+    some = np.random.default_rng(6)
+    passage = some.integers(0, 2**63, 40).astype(np.uint64)
+    found = []
+    for _ in range(60):
+        own = np.unique(np.concatenate([passage, some.integers(0, 2**63, 200).astype(np.uint64)]))
+        found.append(signatures(own, 80, np.where(np.isin(own, passage), 1, 5)))
+    assert len(np.unique(np.concatenate(found))) == sum(map(len, found))
+
+
 def test_components_of_long_paths_and_stars(spark, tmp_path):
     pairs = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(8, 30)] + [(5, 5), (1, 3), (3, 1)]
     links = spark.createDataFrame(random.Random(1).sample(pairs, len(pairs)), "a long, b long")

@@ -137,7 +137,7 @@ def nearest_by_inner_product(embeddings: DataFrame, is_query: Column, k: int = 5
 
     # A score that k vectors of one shard reach, for each query that has so many there.
     no_floors = F.transform("queries", lambda q: F.lit(None).cast("long"))
-    home = trees.join(queries.withColumn("shard", F.col("block")).withColumn("floors", no_floors), ["size", "shard"])
+    home = trees.hint("merge").join(queries.withColumn("shard", F.col("block")).withColumn("floors", no_floors), ["size", "shard"])
     floors = (home.select("size", "shard", "members", "queries", "floors").mapInArrow(_search(k), FOUND_SCHEMA)
               .groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("floor")))
     asking = (vectors.where(is_query).join(floors, F.col("vec_id") == F.col("query_id"), "left")
@@ -146,7 +146,8 @@ def nearest_by_inner_product(embeddings: DataFrame, is_query: Column, k: int = 5
               .select("size", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
                       F.transform("_q", lambda q: F.struct(q["vec_id"].alias("vec_id"), q["vector"].alias("vector"))).alias("queries"),
                       F.col("_q.floor").alias("floors")))
-    found = (trees.join(asking, ["size", "shard"]).select("size", "shard", "members", "queries", "floors")
+    # Each shard gets all queries, far more than Spark estimates, so these must never be broadcast.
+    found = (trees.hint("merge").join(asking, ["size", "shard"]).select("size", "shard", "members", "queries", "floors")
              .mapInArrow(_search(k), FOUND_SCHEMA))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -47,6 +47,14 @@ def test_large_queries_among_small_vectors(spark, monkeypatch):
     assert sorted((r.query_id, r.vec_id, r.score) for r in got) == sorted(expected)
 
 
+def test_queries_copied_for_each_shard_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 8)
+    embeddings = spark.range(64).select(F.col("id").alias("vec_id"), F.array(F.col("id").cast("float")).alias("embedding"))
+    found = vector_search.nearest_by_inner_product(embeddings, F.col("vec_id") % 5 == 0)
+    found.collect()
+    assert "BroadcastHashJoin [size" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_search.nearest_by_inner_product(none, F.col("vec_id") % 50 == 0).collect() == []

@@ -81,3 +81,8 @@ def test_a_new_model_serves_stores_and_reports(spark, tmp_path):
     page = predictions.report_page(spark, folder, user=16, threshold=0.0, limit=5, store_path=store_path).collect()
     best = sorted((r.prediction for r in stored.where("user = 16").collect()), reverse=True)[:5]
     assert [r.score for r in page] == [round(p, 2) for p in best]
+
+
+def test_shuffle_files_are_deleted_while_a_model_is_fitted():
+    # MLlib does so whenever it checkpoints the factors; its default is once in ten iterations.
+    assert model.als().getCheckpointInterval() < model.MAX_ITER / 2

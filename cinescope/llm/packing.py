@@ -175,38 +175,47 @@ def pack_documents(documents: DataFrame, vocabulary: str, window: int = WINDOW_T
             yield batch.append_column("place", pa.array(spread.value.places(ids, *word_hashes(batch["text"], FOLDED))))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(vocabulary)
-        end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 36
         for shard in slices(batches, max_bytes=SHARD_BYTES):
-            parts = [encoder.encode_hashed(part["text"]) for part in slices(iter([shard]))]
-            ids = [i + end for some, _, _ in parts for i in some]
-            words = np.concatenate([hashes for _, hashes, _ in parts])
-            bounds = np.append(0, np.cumsum(np.concatenate([np.diff(ends) for _, _, ends in parts])))
-            lengths = np.array([len(i) // 4 for i in ids], np.int64)
-            total, at, rows = int(lengths.sum()), 0, []
-            tail = total - total % window
-            cuts = [*range(window, tail + 1, window)]
-            for power in reversed(range((total - tail).bit_length())):
-                if (total - tail) >> power & 1:
-                    cuts.append((cuts[-1] if cuts else 0) + (1 << power))
-            cuts.reverse()
-            opened = 0
-            for doc in packing_order(Bm25Index(words, bounds, spread.value), lengths, window):
-                start, left = 0, int(lengths[doc])
-                while left:
-                    size = min(left, cuts[-1] - at)
-                    rows.append((doc, start, ids[doc][4 * start:4 * (start + size)], sequence, at - opened))
-                    start, left, at = start + size, left - size, at + size
-                    if at == cuts[-1]:
-                        cuts.pop()
-                        opened, sequence = at, sequence + 1
-            doc, start, piece, number, offset = zip(*rows)
-            doc = np.array(doc)
-            yield pa.RecordBatch.from_arrays([
-                shard["doc_id"].take(pa.array(doc)), pa.array(start, pa.int64()), pa.array(piece, pa.binary()),
-                pa.array(lengths[doc]), pa.array(number, pa.int64()), pa.array(offset, pa.int64()),
-            ], ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
+            yield (packed := pack_shard(shard, sequence))
+            sequence = packed["sequence_id"][-1].as_py() + 1
+
+    def pack_shard(shard: pa.RecordBatch, sequence: int) -> pa.RecordBatch:
+        encoder = word_encoder(vocabulary)
+        end = np.array([end_id], "<u4").tobytes()
+        ids, words, sizes = [], [], [np.zeros(1, np.int64)]
+        for part in slices(iter([shard])):
+            some, hashes, bounds = encoder.encode_hashed(part["text"])
+            ids += [i + end for i in some]
+            words.append(hashes)
+            sizes.append(np.diff(bounds))
+        index = Bm25Index(np.concatenate(words), np.cumsum(np.concatenate(sizes)), spread.value)
+        del words
+        lengths = np.array([len(i) // 4 for i in ids], np.int64)
+        total, at, rows = int(lengths.sum()), 0, []
+        tail = total - total % window
+        cuts = [*range(window, tail + 1, window)]
+        for power in reversed(range((total - tail).bit_length())):
+            if (total - tail) >> power & 1:
+                cuts.append((cuts[-1] if cuts else 0) + (1 << power))
+        cuts.reverse()
+        opened = 0
+        for doc in packing_order(index, lengths, window):
+            start, left = 0, int(lengths[doc])
+            while left:
+                size = min(left, cuts[-1] - at)
+                rows.append((doc, start, ids[doc][4 * start:4 * (start + size)], sequence, at - opened))
+                start, left, at = start + size, left - size, at + size
+                if at == cuts[-1]:
+                    cuts.pop()
+                    opened, sequence = at, sequence + 1
+            ids[doc] = None
+        doc, start, piece, number, offset = zip(*rows)
+        doc = np.array(doc)
+        return pa.RecordBatch.from_arrays([
+            shard["doc_id"].take(pa.array(doc)), pa.array(start, pa.int64()), pa.array(piece, pa.binary()),
+            pa.array(lengths[doc]), pa.array(number, pa.int64()), pa.array(offset, pa.int64()),
+        ], ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     placed = texts.mapInArrow(place, "doc_id long, text string, place long").repartition("place").sortWithinPartitions("place", "doc_id")

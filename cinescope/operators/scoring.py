@@ -106,8 +106,12 @@ def predict(pairs: DataFrame, model: FactorModel, user_col: str = "user_id",
 
 def cold_start(pairs: DataFrame, model: FactorModel, user_col: str = "user_id",
                item_col: str = "item_id", probe: DataFrame | None = None) -> DataFrame:
-    """Pairs the model cannot score, with ``missing`` = ``user``, ``item`` or ``both``."""
+    """Pairs the model cannot score, with ``missing`` = ``user``, ``item`` or ``both``.
+
+    Only whether a side has factors matters, so a flag is joined in place of each vector.
+    """
     cols = pairs.columns
-    joined = attach_factors(pairs, model, user_col, item_col, probe)
+    known = FactorModel(*(side.select("id", F.when(F.col("features").isNotNull(), True).alias("features")) for side in (model.users, model.items)))
+    joined = attach_factors(pairs, known, user_col, item_col, probe)
     return (joined.where(F.col("user_features").isNull() | F.col("item_features").isNull())
             .select(*cols, missing_side().alias("missing")))

@@ -152,7 +152,7 @@ PREDICT_RATINGS_SQL = (f"WITH {CLEAN_RATINGS_CTE}\n"
 
 def cold_start_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean ratings the model cannot score, with ``missing`` = ``user``, ``item`` or ``both``."""
-    rejects = scoring.cold_start(clean_ratings(spark, tables_dir), factor_model(spark, tables_dir),
+    rejects = scoring.cold_start(clean_ratings(spark, tables_dir).drop("title"), factor_model(spark, tables_dir),
                                  probe=_id_probe(spark, tables_dir))
     return rejects.select("user_id", "item_id", "rating", "ts", "missing")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from cinescope.operators import scoring
 from cinescope.plans import predictions, preparation, serving
 from tests.conftest import tables
 
@@ -44,3 +45,28 @@ def test_popularity_joins_counts_not_ratings(spark):
     below = plan.split(join_line, 1)[1]
     # The ratings side of the join is an aggregate (counts per movie id text), not raw rows.
     assert below.lstrip(" :+-\n").startswith("HashAggregate")
+
+
+def _small_tables(spark, folder) -> str:
+    """One rating that the model can score and one that it cannot."""
+    for name, rows, schema in (("rating_rows", [("1", "1", "3.0", "5"), ("2", "1", "2.0", "6")], "userId string, movieId string, rating string, timestamp string"),
+                               ("movie_rows", [("1", "A", "Drama")], "movieId string, title string, genres string"),
+                               ("user_factors", [(1, [1.0, 2.0])], "id int, features array<float>"),
+                               ("movie_factors", [(1, [0.5, 1.0])], "id int, features array<float>")):
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def _joined_with_factors(monkeypatch) -> list:
+    """Collects the pairs and the model of every later join with factors."""
+    seen, attach = [], scoring.attach_factors
+    monkeypatch.setattr(scoring, "attach_factors", lambda pairs, model, *more: seen.append((pairs, model)) or attach(pairs, model, *more))
+    return seen
+
+
+def test_unscorable_ratings_are_found_without_moving_vectors_or_titles(spark, tmp_path, monkeypatch):
+    seen = _joined_with_factors(monkeypatch)
+    assert [tuple(row) for row in serving.cold_start_rejects(spark, _small_tables(spark, tmp_path)).collect()] == [(2, 1, 2.0, 6, "user")]
+    (pairs, model), = seen
+    assert "title" not in pairs.columns
+    assert dict(model.users.dtypes)["features"] == dict(model.items.dtypes)["features"] == "boolean"

@@ -21,6 +21,11 @@ def clean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.prepare_training_table(ratings, movies)
 
 
+def rating_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``user_id, item_id, rating`` of the clean ratings, row for row, for jobs that would only carry titles and times through their joins and files."""
+    return clean_ratings(spark, tables_dir).select("user_id", "item_id", "rating")
+
+
 def prepare_training_table(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Clean and join raw ratings and catalogue into ``user_id, item_id, rating, ts, title``.
 

@@ -9,7 +9,7 @@ from cinescope.operators import cleaning, metrics, recommend, scoring
 from cinescope.operators.model import factors, load
 from cinescope.operators.popularity import top_popular
 from cinescope.operators.scoring import FactorModel
-from cinescope.plans.preparation import clean_ratings, item_popularity
+from cinescope.plans.preparation import clean_ratings, item_popularity, rating_values
 from cinescope.plans.sqltext import CANDIDATES_CTE, CLEAN_RATINGS_CTE, POPULARITY_CTE, TITLES_CTE, dot_of
 from cinescope.session import materialize, run_dir
 from cinescope.sources.models import served_version
@@ -164,9 +164,14 @@ COLD_START_REJECTS_SQL = (f"WITH {CLEAN_RATINGS_CTE}\n"
                           "LEFT JOIN movie_factors m ON m.id = c.item_id WHERE u.id IS NULL OR m.id IS NULL")
 
 
+def _predicted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of ``predict_ratings`` without titles and times."""
+    return scoring.predict(rating_values(spark, tables_dir), factor_model(spark, tables_dir), probe=_id_probe(spark, tables_dir))
+
+
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``n, rmse, mae, r2, explained_variance`` of the saved model over all scorable clean ratings."""
-    return metrics.regression_metrics(predict_ratings(spark, tables_dir))
+    return metrics.regression_metrics(_predicted_values(spark, tables_dir))
 
 
 REGRESSION_METRICS_SQL = (f"WITH {CLEAN_RATINGS_CTE},\n"

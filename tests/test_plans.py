@@ -70,3 +70,10 @@ def test_unscorable_ratings_are_found_without_moving_vectors_or_titles(spark, tm
     (pairs, model), = seen
     assert "title" not in pairs.columns
     assert dict(model.users.dtypes)["features"] == dict(model.items.dtypes)["features"] == "boolean"
+
+
+def test_errors_are_computed_without_moving_titles(spark, tmp_path, monkeypatch):
+    seen = _joined_with_factors(monkeypatch)
+    result = serving.regression_metrics(spark, _small_tables(spark, tmp_path)).first()
+    assert (result.n, result.mae) == (1, 0.5)
+    assert [pairs.columns for pairs, _ in seen] == [["user_id", "item_id", "rating"]]

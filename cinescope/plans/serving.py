@@ -186,7 +186,7 @@ REGRESSION_METRICS_SQL = (f"WITH {CLEAN_RATINGS_CTE},\n"
 
 def ranking_quality(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """``ordering, n_users, ndcg``: how well the saved model orders what each user rated, and how well plain popularity does."""
-    return metrics.ranking_quality(predict_ratings(spark, tables_dir), item_popularity(spark, tables_dir), k)
+    return metrics.ranking_quality(_predicted_values(spark, tables_dir), item_popularity(spark, tables_dir), k)
 
 
 RANKING_QUALITY_SQL = f"""WITH {CLEAN_RATINGS_CTE},

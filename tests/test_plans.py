@@ -77,3 +77,9 @@ def test_errors_are_computed_without_moving_titles(spark, tmp_path, monkeypatch)
     result = serving.regression_metrics(spark, _small_tables(spark, tmp_path)).first()
     assert (result.n, result.mae) == (1, 0.5)
     assert [pairs.columns for pairs, _ in seen] == [["user_id", "item_id", "rating"]]
+
+
+def test_orders_are_compared_without_moving_titles(spark, tmp_path, monkeypatch):
+    seen = _joined_with_factors(monkeypatch)
+    assert serving.ranking_quality(spark, _small_tables(spark, tmp_path)).count() == 2
+    assert [pairs.columns for pairs, _ in seen] == [["user_id", "item_id", "rating"]]

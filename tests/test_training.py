@@ -35,6 +35,16 @@ def test_split_is_repeatable_and_keeps_pairs_together(spark):
     assert row.first().b == int(hashlib.md5(b"42:16:1").hexdigest()[:8], 16) % 100
 
 
+def test_written_sides_hold_only_what_training_reads(spark, tmp_path):
+    ratings = [(str(user), "1", "3.0", "5") for user in range(20)]
+    spark.createDataFrame(ratings, "userId string, movieId string, rating string, timestamp string").write.parquet(f"{tmp_path}/rating_rows.parquet")
+    # A movie that is listed twice doubles its ratings, though its titles are not written.
+    spark.createDataFrame([("1", "A", "Drama"), ("1", "B", "Drama")], "movieId string, title string, genres string").write.parquet(f"{tmp_path}/movie_rows.parquet")
+    train, test = training._split_tables(spark, str(tmp_path), f"{tmp_path}/out")
+    assert train.columns == test.columns == ["user_id", "item_id", "rating"]
+    assert train.count() + test.count() == 40
+
+
 def test_als_learns_a_low_rank_matrix(spark, tmp_path):
     split = model.hash_split(_learnable(spark))
     train, test = model.train_side(split), model.test_side(split)

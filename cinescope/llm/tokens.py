@@ -7,6 +7,7 @@ import re
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
@@ -22,8 +23,8 @@ MAX_WORDS = 1_000_000
 # The pieces of words of ASCII characters and Latin, Greek and Cyrillic letters: letters, single digits and signs.
 # Apostrophes can join letters to them, and some letters change when they are composed or lower-cased; such words are left out.
 _LETTERS = "a-zÀ-ÖØ-öø-įı-ɏά-ώЀ-ҁҊ-ԓ"
-_PIECE = f"[{_LETTERS}]+|[0-9]|[!-&(-/:-@[-`{{-~]+"
-_PIECES, _PLAIN = re.compile(_PIECE), re.compile(f"(?:{_PIECE})+")
+_SIGNS = "!-&(-/:-@[-`{-~"
+_PIECES, _UNUSUAL = re.compile(f"[{_LETTERS}]+|[0-9]|[{_SIGNS}]+"), re.compile(f"[^ 0-9{_LETTERS}{_SIGNS}]+")
 _WORD_END = "</w>"
 
 
@@ -41,6 +42,15 @@ def _byte_letters() -> str:
     return "".join(letters)
 
 
+def _words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]:
+    """The lower-cased word in each of these ranges of bytes, which may hold white space after it."""
+    sizes = ends - starts + 1
+    closes = np.cumsum(sizes)
+    found = data[np.minimum(np.repeat(starts - closes + sizes, sizes) + np.arange(sizes.sum()), len(data) - 1)]
+    found[closes - 1] = 32
+    return b" ".join(found.tobytes().lower().split()).decode().split(" ")
+
+
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer that lower-cases and never joins text across white space.
 
@@ -69,13 +79,13 @@ class WordEncoder:
         """The ids as by ``encode``, and the hashes and bounds of the texts' folded words as by ``word_hashes``."""
         data, offsets = utf8_column(texts)
         hashes, bounds, places = located_words(data, offsets, FOLDED)
-        distinct, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        word, distinct = pd.factorize(hashes)
         self.turn += 1
         at, known = self._find(distinct)
         self.words[2, at[known]] = self.turn
         if not known.all():
-            raw, nexts, new = data.tobytes(), np.append(places, len(data)), first[~known]
-            self._learn(distinct[~known], [raw[a:b].strip().lower().decode() for a, b in zip(places[new].tolist(), nexts[new + 1].tolist())])
+            first = np.flatnonzero(np.diff(np.maximum.accumulate(word), prepend=-1))[~known]
+            self._learn(distinct[~known], _words(data, places[first], np.append(places, len(data))[first + 1]))
             at, _ = self._find(distinct)
         starts, sizes = self.words[:2, at][:, word]
         ends = np.append(0, np.cumsum(sizes))
@@ -94,7 +104,9 @@ class WordEncoder:
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self.hashes) > MAX_WORDS:
             self._forget()
-        is_plain = np.array([_PLAIN.fullmatch(word) is not None for word in words])
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        is_plain = np.ones(len(words), bool)
+        is_plain[np.searchsorted(ends, [found.start() for found in _UNUSUAL.finditer(" ".join(words))], side="right")] = False
         plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
         ids, sizes = zip(self._plain_ids([words[k] for k in plain.tolist()]), self._other_ids([words[k] for k in other.tolist()]))
         sizes, hashes = np.concatenate(sizes), hashes[np.concatenate([plain, other])]
@@ -115,11 +127,13 @@ class WordEncoder:
 
     def _plain_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words in a row, and how many each has."""
-        pieces = [_PIECES.findall(word) for word in words]
-        spelt = " ".join(" ".join(some) for some in pieces).lower().encode().decode("latin-1").translate(self.letters)
+        pieces = _PIECES.findall(" ".join(words))
+        spelt = " ".join(pieces).lower().encode().decode("latin-1").translate(self.letters)
         ids = np.array(self.model.encode_batch_fast([spelt], add_special_tokens=False)[0].ids, "<u4")
         ends = np.append(0, np.flatnonzero(self.is_end[ids]) + 1)
-        return ids, np.diff(ends[np.cumsum([0, *map(len, pieces)])])
+        # The pieces fill the words, so each word ends where one of its pieces does.
+        piece_ends, word_ends = (np.cumsum([0, *map(len, some)]) for some in (pieces, words))
+        return ids, np.diff(ends[np.searchsorted(piece_ends, word_ends)])
 
     def _other_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)

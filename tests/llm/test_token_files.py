@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,13 @@ def test_words_encode_like_the_whole_text(some):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in ENCODER.encode(pa.array(some, pa.string()))] == [*map(whole, some)]
 
 
+def test_new_words_are_taken_apart_in_one_step(monkeypatch):
+    taken, pattern = [], tokens._PIECES
+    monkeypatch.setattr(tokens, "_PIECES", SimpleNamespace(findall=lambda text: taken.append(text) or pattern.findall(text)))
+    WordEncoder(default_vocabulary()).encode(pa.array([" ".join(words(1, 500))]))
+    assert len(taken) == 1
+
+
 def test_an_encoder_forgets_words_but_stays_right(monkeypatch):
     monkeypatch.setattr(tokens, "MAX_WORDS", 100)
     encoder = WordEncoder(default_vocabulary())

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from cinescope.functions.messages import SCORED, utf8_text
 from cinescope.operators import recommend
+from cinescope.operators.cleaning import rated_ids
 from cinescope.operators.joins import spread
 from cinescope.operators.popularity import top_popular
 from cinescope.operators.runs import latest_unseen, rating_outcomes
 from cinescope.operators.scoring import FactorModel
-from cinescope.plans.preparation import clean_ratings, item_popularity
+from cinescope.plans.preparation import item_popularity
 from cinescope.plans.serving import factor_model, popular_candidates
 from cinescope.session import materialize, run_dir
 from cinescope.streaming import events as ev
@@ -26,7 +27,7 @@ from cinescope.streaming.redeliveries import HISTORY_SCHEMA, redelivery_handler,
 from cinescope.streaming.scoring import SCORED_COLUMNS, score_records, scored_messages_out
 from cinescope.streaming.sinks import BatchTable, await_done, run_batches, start_append
 from cinescope.streaming.topic import TOPIC_COLUMNS, TOPIC_SCHEMA, read_topic, read_topic_stream
-from cinescope.sources.tables import SCORE_RUNS, TOPIC_RECORDS, read_table, table_path
+from cinescope.sources.tables import RATING_ROWS, SCORE_RUNS, TOPIC_RECORDS, read_table, table_path
 
 # Above every micro-batch's number.
 NO_BATCH = 1 << 62
@@ -147,7 +148,7 @@ def unseen_recommendations(spark: SparkSession, tables_dir: str, root: str | Non
     Ratings are the clean ones and those landed from the stream.  The shelves are written as a table, replacing an earlier one at ``out_path``.
     """
     events = land_rating_events(spark, tables_dir, root, trigger, kafka).select("user_id", "item_id")
-    rated = clean_ratings(spark, tables_dir).select("user_id", "item_id").union(events)
+    rated = rated_ids(read_table(spark, tables_dir, RATING_ROWS)).union(events)
     shelves = latest_unseen(read_table(spark, tables_dir, SCORE_RUNS), rated)
     return materialize(shelves, out_path or f"{run_dir(spark, 'shelves')}/shelves", sort_by=["user_id", "rank"])
 

@@ -78,3 +78,9 @@ def test_broken_lines_are_set_aside_whole(spark, tmp_path):
     landed = spark.read.parquet(str(tmp_path / "out/landed")).collect()
     assert sorted(map(tuple, landed), key=str) == [('"1', '2"', "3"), ("1", "2", "3"), ("a", "b", "c"), ("a", "b", "c"), (None, None, None)]
     assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "out/report")).collect()] == [(5, 4)]
+
+
+def test_shelves_need_only_the_ids_of_ratings(spark, tmp_path):
+    for name in ("score_runs", "rating_rows", "topic_records"):  # no catalogue
+        (tmp_path / f"{name}.parquet").symlink_to(f"{tables('sf0.001')}/{name}.parquet")
+    assert streams.unseen_recommendations(spark, str(tmp_path)).count() == streams.unseen_recommendations(spark, tables("sf0.001")).count() > 0

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinescope.functions.convert import to_epoch_seconds, to_int32, to_rating
 from cinescope.operators import cleaning, metrics, recommend, scoring
+from cinescope.operators.joins import bounded_join
 from cinescope.operators.model import factors, load
 from cinescope.operators.popularity import top_popular
 from cinescope.operators.scoring import FactorModel
@@ -139,9 +141,22 @@ def _id_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean ratings the model can score, with ``prediction``; the rest are dropped."""
-    return scoring.predict(clean_ratings(spark, tables_dir), factor_model(spark, tables_dir),
-                           probe=_id_probe(spark, tables_dir))
+    """Clean ratings the model can score, with ``prediction``; the rest are dropped.
+
+    Each rated movie's title and factors are joined first, so that ratings meet both at once and no title moves with a rating.
+    """
+    model = factor_model(spark, tables_dir)
+    ratings, movies = read_table(spark, tables_dir, RATING_ROWS), read_table(spark, tables_dir, MOVIE_ROWS)
+    rank, probe = model.rank(), _id_probe(spark, tables_dir)
+    texts = ratings.select("movieId", to_int32("movieId").alias("item_id")).where("item_id is not null").distinct()
+    titles = cleaning.clean_catalogue(movies).select("movieId", "title")
+    listed = (texts.join(model.item_side().where("item_features is not null"), "item_id")
+              .join(titles, "movieId", "left").select("movieId", "item_id", "title", "item_features"))
+    values = cleaning.usable(cleaning.valid_ratings(ratings)).select("movieId", to_int32("userId").alias("user_id"), to_rating("rating").alias("rating"),
+                                                                     to_epoch_seconds("timestamp").alias("ts"))
+    known = bounded_join(values, model.user_side().where("user_features is not null"), "user_id", probe=probe.select("user_id"))
+    return (bounded_join(known, listed, "movieId", probe=ratings.select("movieId"))
+            .select(*cleaning.CLEAN_COLUMNS, scoring.dot("user_features", "item_features", rank).alias("prediction")))
 
 
 PREDICT_RATINGS_SQL = (f"WITH {CLEAN_RATINGS_CTE}\n"

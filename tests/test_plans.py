@@ -83,3 +83,10 @@ def test_orders_are_compared_without_moving_titles(spark, tmp_path, monkeypatch)
     seen = _joined_with_factors(monkeypatch)
     assert serving.ranking_quality(spark, _small_tables(spark, tmp_path)).count() == 2
     assert [pairs.columns for pairs, _ in seen] == [["user_id", "item_id", "rating"]]
+
+
+def test_ratings_are_scored_without_moving_titles(spark, tmp_path, monkeypatch):
+    seen, join = [], serving.bounded_join
+    monkeypatch.setattr(serving, "bounded_join", lambda left, *more, **named: seen.append(left.columns) or join(left, *more, **named))
+    assert [tuple(row) for row in serving.predict_ratings(spark, _small_tables(spark, tmp_path)).collect()] == [(1, 1, 3.0, 5, "A", 2.5)]
+    assert len(seen) == 2 and not any("title" in columns for columns in seen)

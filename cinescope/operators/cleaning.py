@@ -9,6 +9,8 @@ match ``10``.  A movie id listed under k catalogue rows yields k joined rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,23 +162,23 @@ def rating_rejects(rating_rows: DataFrame) -> DataFrame:
 
 
 def raw_rating_profile(rating_rows: DataFrame) -> DataFrame:
-    """Per raw column: NULL count, count of present values that do not convert, distinct present texts."""
+    """Per raw column: NULL count, count of present values that do not convert, distinct present texts.
+
+    Equal texts are counted column by column, so a task holds one column's texts at a time.
+    """
     missing = [c for c in RATING_COLUMNS if c not in rating_rows.columns]
     if missing:
         raise ValueError(f"rating file lacks column(s) {missing}; profile needs {list(RATING_COLUMNS)}")
     checks = {"userId": to_int32("userId"), "movieId": to_int32("movieId"),
               "rating": to_rating("rating"), "timestamp": to_epoch_seconds("timestamp")}
-    aggs = []
+    profiles = []
     for c in RATING_COLUMNS:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__null"),
-                 F.count_if(F.col(c).isNotNull() & checks[c].isNull()).alias(f"{c}__invalid"),
-                 F.count_distinct(F.col(c)).alias(f"{c}__distinct")]
-    wide = rating_rows.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__null").cast("bigint").alias("n_null"),
-                     F.col(f"{c}__invalid").cast("bigint").alias("n_invalid"),
-                     F.col(f"{c}__distinct").cast("bigint").alias("n_distinct"))
-            for c in RATING_COLUMNS]
-    return wide.select(F.inline(F.array(*rows)))
+        texts = rating_rows.groupBy(F.col(c)).agg(F.count(F.lit(1)).alias("_rows"))
+        absent, bad = F.col(c).isNull(), F.col(c).isNotNull() & checks[c].isNull()
+        profiles.append(texts.agg(*(F.coalesce(F.sum(F.when(which, F.col("_rows"))), F.lit(0)).cast("bigint").alias(name)
+                                    for name, which in (("n_null", absent), ("n_invalid", bad))), F.count(c).alias("n_distinct"))
+                        .select(F.lit(c).alias("column_name"), "n_null", "n_invalid", "n_distinct"))
+    return reduce(DataFrame.union, profiles)
 
 
 def catalogue_conflicts(movie_rows: DataFrame) -> DataFrame:

@@ -90,3 +90,8 @@ def test_ratings_are_scored_without_moving_titles(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(serving, "bounded_join", lambda left, *more, **named: seen.append(left.columns) or join(left, *more, **named))
     assert [tuple(row) for row in serving.predict_ratings(spark, _small_tables(spark, tmp_path)).collect()] == [(1, 1, 3.0, 5, "A", 2.5)]
     assert len(seen) == 2 and not any("title" in columns for columns in seen)
+
+
+def test_raw_columns_are_profiled_one_at_a_time(spark):
+    # Spark counts distinct texts of several columns in one pass by copying every row, and keeps all columns' texts in memory together.
+    assert "Expand" not in _plan(preparation.raw_rating_profile(spark, tables("sf0.001")))

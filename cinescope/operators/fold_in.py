@@ -36,6 +36,11 @@ def least_squares(products: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return found
 
 
+def without_factors(users: DataFrame, model: FactorModel) -> DataFrame:
+    """The distinct ids of ``users`` (``user_id``) whom the model lacks."""
+    return users.distinct().join(model.user_side().select("user_id"), "user_id", "left_anti")
+
+
 def fold_in(ratings: DataFrame, model: FactorModel, reg_param: float) -> DataFrame:
     """``user_id, n_ratings, features, loss`` for each user of ``ratings`` whom the model lacks.
 

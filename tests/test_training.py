@@ -7,6 +7,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from cinescope.operators import metrics, model
+from cinescope.operators.scoring import FactorModel
 from cinescope.plans import predictions, preparation, serving, training
 from tests.conftest import tables
 
@@ -45,6 +46,16 @@ def test_written_sides_hold_only_what_training_reads(spark, tmp_path):
     assert train.count() + test.count() == 40
 
 
+def test_only_ratings_of_users_without_factors_are_kept_for_folding_in(spark, tmp_path):
+    ratings = [("1", "1", "3.0", "5"), ("2", "1", "4.0", "5"), ("2", "1", "4.0", "5"), (" 2", "7", "1.0", "6"), (None, "1", "2.0", "7")]
+    spark.createDataFrame(ratings, "userId string, movieId string, rating string, timestamp string").write.parquet(f"{tmp_path}/rating_rows.parquet")
+    spark.createDataFrame([("1", "A", "Drama"), ("1", "B", "Drama")], "movieId string, title string, genres string").write.parquet(f"{tmp_path}/movie_rows.parquet")
+    events = spark.createDataFrame([(1, 1, 2.0), (3, 1, 5.0)], "user_id int, item_id int, rating float")
+    factors = spark.createDataFrame([(1, [1.0])], "id bigint, features array<float>")
+    kept = training._ratings_without_factors(spark, str(tmp_path), events, FactorModel(factors, factors), f"{tmp_path}/out")
+    assert sorted(map(tuple, kept.collect())) == [(2, 1, 4.0), (2, 1, 4.0), (2, 7, 1.0), (3, 1, 5.0)]
+
+
 def test_als_learns_a_low_rank_matrix(spark, tmp_path):
     split = model.hash_split(_learnable(spark))
     train, test = model.train_side(split), model.test_side(split)

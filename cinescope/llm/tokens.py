@@ -20,6 +20,8 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
 # Beyond this number an encoder forgets the words that it has not met for longest; it needs some 50 bytes for each.
 MAX_WORDS = 1_000_000
+# New words are encoded about so many at a time, as each takes some 500 bytes meanwhile.
+ENCODED_AT_ONCE = 1 << 15
 # The pieces of words of ASCII characters and Latin, Greek and Cyrillic letters: letters, single digits and signs.
 # Apostrophes can join letters to them, and some letters change when they are composed or lower-cased; such words are left out.
 _LETTERS = "a-zÀ-ÖØ-öø-įı-ɏά-ώЀ-ҁҊ-ԓ"
@@ -62,7 +64,8 @@ class WordEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.model = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = Tokenizer(self.tokenizer.model)  # the same one in memory, without the other steps
         self.model.normalizer, self.model.pre_tokenizer = Sequence([]), CharDelimiterSplit(" ")
         self.letters = _byte_letters()
         self.is_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
@@ -108,7 +111,8 @@ class WordEncoder:
         is_plain = np.ones(len(words), bool)
         is_plain[np.searchsorted(ends, [found.start() for found in _UNUSUAL.finditer(" ".join(words))], side="right")] = False
         plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
-        ids, sizes = zip(self._plain_ids([words[k] for k in plain.tolist()]), self._other_ids([words[k] for k in other.tolist()]))
+        parts = np.array_split(plain, len(plain) // ENCODED_AT_ONCE + 1)
+        ids, sizes = zip(*(self._plain_ids([words[k] for k in part.tolist()]) for part in parts), self._other_ids([words[k] for k in other.tolist()]))
         sizes, hashes = np.concatenate(sizes), hashes[np.concatenate([plain, other])]
         new = np.stack([len(self.ids) + np.cumsum(sizes) - sizes, sizes, np.full(len(sizes), self.turn)])
         order = np.argsort(hashes)

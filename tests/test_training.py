@@ -107,3 +107,11 @@ def test_a_new_model_serves_stores_and_reports(spark, tmp_path):
 def test_shuffle_files_are_deleted_while_a_model_is_fitted():
     # MLlib does so whenever it checkpoints the factors; its default is once in ten iterations.
     assert model.als().getCheckpointInterval() < model.MAX_ITER / 2
+
+
+def test_round_trip_joins_only_factors(spark, capsys):
+    scored = training.model_round_trip(spark, tables("sf0.001"))
+    scored.explain()
+    assert capsys.readouterr().out.count("Join ") == 4  # users and movies of both models
+    assert scored.columns == ["user_id", "item_id", "prediction_fitted", "prediction_loaded"]
+    assert scored.count() > 0 and scored.where("prediction_fitted <> prediction_loaded").isEmpty()

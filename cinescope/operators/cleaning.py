@@ -26,8 +26,17 @@ CLEAN_COLUMNS = ("user_id", "item_id", "rating", "ts", "title")
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
-    """Remove rows equal in every column (NULL equals NULL); a two-phase aggregate, combined map-side."""
-    return df.dropDuplicates()
+    """Remove rows equal in every column (NULL equals NULL)."""
+    return with_equal_rows(df).dropDuplicates()
+
+
+def with_equal_rows(df: DataFrame) -> DataFrame:
+    """The rows dealt so that equal ones share a partition.
+
+    Aggregates over whole rows then hold a shuffle partition's rows, not all those of
+    a file split, which are many more when the file is well compressed and few are equal.
+    """
+    return df.repartition(*df.columns)
 
 
 def drop_null_ratings(raw: DataFrame) -> DataFrame:

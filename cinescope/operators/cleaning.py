@@ -175,11 +175,11 @@ def rating_rejects(rating_rows: DataFrame) -> DataFrame:
 
     Of c equal raw rows, c - 1 are ``copy``; a remaining row lacking user,
     movie or rating is ``missing``; one whose user id, movie id or rating does
-    not convert is ``invalid``.  Counting equal rows is one map-side combined
-    aggregate, and the copies are re-expanded from the count in chunks.
+    not convert is ``invalid``.  Equal rows are counted where they meet,
+    and the copies are re-expanded from the count in chunks.
     """
     require_columns(rating_rows, RATING_COLUMNS, "rating file")
-    counted = rating_rows.groupBy(*RATING_COLUMNS).count()
+    counted = with_equal_rows(rating_rows.select(*RATING_COLUMNS)).groupBy(*RATING_COLUMNS).count()
     copies = expand_copies(counted, RATING_COLUMNS).select(*RATING_COLUMNS, F.lit("copy").alias("reason"))
     missing = F.col("userId").isNull() | F.col("movieId").isNull() | F.col("rating").isNull()
     invalid = to_int32("userId").isNull() | to_int32("movieId").isNull() | to_rating("rating").isNull()

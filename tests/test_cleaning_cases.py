@@ -107,3 +107,18 @@ def test_genres_count_movies_and_ratings(spark):
                                    "movieId string, title string, genres string")
     got = sorted(map(tuple, popularity.genre_popularity(clean, popularity.movie_genres(movies)).collect()))
     assert got == [("Drama", 2, 3, 11 / 3), ("War", 2, 1, 5.0)]
+
+
+def _plan(df, capsys):
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_whole_rows_are_compared_only_after_they_are_dealt(spark, capsys):
+    rows = spark.createDataFrame([("1", "2", "3", "4"), ("1", "2", "3", "5")] * 2, list(cleaning.RATING_COLUMNS))
+    for df in (cleaning.dedup_rows(rows), cleaning.with_equal_rows(rows).groupBy(*rows.columns).count()):
+        assert df.count() == 2
+        above, below = _plan(df, capsys).split("Exchange")
+        assert "Aggregate" in above and "Aggregate" not in below
+    assert cleaning.rating_rejects(rows).count() == 2
+    assert "Aggregate" not in _plan(cleaning.rating_rejects(rows), capsys).rsplit("Exchange", 1)[1]
